@@ -38,26 +38,26 @@ def unparsable_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 # DuckDB's JSON reader rejects them while the decoder accepts them.
 DECODED_MESSAGES_CTE = r"""
 WITH msgs AS (
-    SELECT DISTINCT topic_partition, msg_offset, payload FROM sensor_messages
+    SELECT DISTINCT topic_partition, msg_offset, broker_time, payload FROM sensor_messages
 ),
 prep AS (
-    SELECT topic_partition, msg_offset, payload,
+    SELECT topic_partition, msg_offset, broker_time, payload,
            regexp_replace(payload, '([:\[,]\s*)(-?Infinity|NaN)(\s*[,}\]])', '\1"\2"\3', 'g') AS j
     FROM msgs
 ),
 checked AS (
-    SELECT topic_partition, msg_offset, payload,
+    SELECT topic_partition, msg_offset, broker_time, payload,
            regexp_matches(payload, '^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$') AS framed,
            CASE WHEN json_valid(j) THEN j END AS vj
     FROM prep
 ),
 parsed AS (
-    SELECT topic_partition, msg_offset, payload, vj,
+    SELECT topic_partition, msg_offset, broker_time, payload, vj,
            coalesce(framed AND json_type(vj) = 'OBJECT', false) AS decoded
     FROM checked
 ),
 raw AS (
-    SELECT topic_partition, msg_offset, payload, decoded,
+    SELECT topic_partition, msg_offset, broker_time, payload, decoded,
            json_extract_string(obj, '$.type_id') AS t_id,
            json_extract_string(obj, '$.event_time') AS t_time,
            json_extract_string(obj, '$.temperature') AS t_temp,
@@ -65,7 +65,7 @@ raw AS (
     FROM (SELECT *, CASE WHEN decoded THEN vj END AS obj FROM parsed)
 ),
 decoded AS (
-    SELECT topic_partition, msg_offset, payload, decoded,
+    SELECT topic_partition, msg_offset, broker_time, payload, decoded,
            CASE WHEN regexp_full_match(t_id, '-?[0-9]+') THEN TRY_CAST(t_id AS INTEGER) END AS type_id,
            CASE WHEN regexp_full_match(t_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?')
                 THEN date_trunc('millisecond', TRY_CAST(t_time AS TIMESTAMP)) END AS event_time,

@@ -86,19 +86,21 @@ def spread_for_decoding(messages: DataFrame) -> DataFrame:
     return messages
 
 
-def decode_with_outcome(messages: DataFrame) -> DataFrame:
+def decode_with_outcome(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode every message once and classify it.
 
-    Columns: topic_partition, msg_offset, the four reading fields, ``decoded``,
-    ``reason`` (NULL for a valid reading) and ``payload`` (kept only for
-    messages that are not valid readings, so valid rows stay narrow).
+    Columns: topic_partition, msg_offset, the ``keep`` columns, the four reading
+    fields, ``decoded``, ``reason`` (NULL for a valid reading) and ``payload``
+    (kept only for messages that are not valid readings, so valid rows stay narrow).
     """
-    narrow = decode_payload_columns(spread_for_decoding(messages.select("topic_partition", "msg_offset", "payload")))
+    cols = ("topic_partition", "msg_offset", *keep, "payload")
+    narrow = decode_payload_columns(spread_for_decoding(messages.select(*cols)))
     reason = F.when(F.col("decoded"), reject_reason())
     ok = F.col("decoded") & reason.isNull()
     return narrow.select(
         "topic_partition",
         "msg_offset",
+        *keep,
         *READING_FIELDS,
         "decoded",
         reason.alias("reason"),

@@ -42,3 +42,12 @@ def test_job_matches_duckdb(spark, data_dir, case, scale):
     tables = os.path.join(data_dir, scale)
     n = assert_same_rows(job(spark, tables), tables, sql())
     assert n > 0
+
+
+def test_arrival_jobs_match_running_maximum(spark, data_dir):
+    from sensorlake.plans import arrival
+
+    tables = os.path.join(data_dir, "odd")
+    late = assert_same_rows(arrival.late_row_audit(spark, tables), tables, arrival.LATE_ROWS_SQL)
+    assert late > 0
+    assert_same_rows(arrival.arrival_order_summary(spark, tables), tables, arrival.ARRIVAL_ORDER_SUMMARY_SQL)
