@@ -56,12 +56,11 @@ def sample_device_types(spark: SparkSession, profiles: DataFrame, n: int, seed:
     return picked.select("row_id", "type_id", *PROFILE_COLUMNS)
 
 
-def sample_measurements(rows: DataFrame, seed: int) -> DataFrame:
-    """Draw temperature and humidity for rows carrying a profile."""
+def sample_measurements(rows: DataFrame, seed: int, keep: tuple[str, ...] = ("row_id", "type_id")) -> DataFrame:
+    """Draw temperature and humidity for rows carrying a profile (and a ``row_id``)."""
     z_temp, z_hum = normal_pair(seed, "row_id")
     return rows.select(
-        "row_id",
-        "type_id",
+        *keep,
         round_two_decimals(F.col("temp_mean") + F.col("temp_sd") * z_temp).alias("temperature"),
         round_two_decimals(clamp(F.col("hum_mean") + F.col("hum_sd") * z_hum, 0.0, 100.0)).alias("humidity"),
     )

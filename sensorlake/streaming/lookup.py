@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from sensorlake.operators.enrich import lookup_type_names
 from sensorlake.schemas import DEVICE_TYPES
 from sensorlake.sources.payloads import READING_FIELDS, decode_payload_columns, valid_reading
+from sensorlake.streaming.landing import DEFAULT_DEDUP_HORIZON
 
 DEFAULT_TTL_SECONDS = 600.0
 ENRICHED_COLUMNS = ("topic_partition", "msg_offset", "event_time", "type_id", "type_name", "temperature", "humidity", "dimension_version")
@@ -47,12 +48,19 @@ def load_snapshot(spark: SparkSession, root: str, version: int) -> DataFrame:
     return spark.read.schema(DEVICE_TYPES).parquet(f"{root}/version={version}")
 
 
-def valid_message_readings(messages: DataFrame) -> DataFrame:
-    """Valid readings decoded from a message stream (stateless)."""
+def valid_message_readings(messages: DataFrame, dedup_horizon: str = DEFAULT_DEDUP_HORIZON) -> DataFrame:
+    """Valid readings decoded from a message stream, one per (partition, offset).
+
+    Re-delivered copies are dropped with state kept for ``dedup_horizon`` of
+    broker time (see ``sensorlake.streaming.landing``).
+    """
     decoded = decode_payload_columns(messages.select("topic_partition", "msg_offset", "broker_time", "payload"))
-    return decoded.filter(F.col("decoded") & valid_reading()).select(
+    valid = decoded.filter(F.col("decoded") & valid_reading()).select(
         "topic_partition", "msg_offset", "broker_time", *READING_FIELDS
     )
+    return valid.withWatermark("broker_time", dedup_horizon).dropDuplicatesWithinWatermark(
+        ["topic_partition", "msg_offset"]
+    )
 
 
 class SnapshotCache:
