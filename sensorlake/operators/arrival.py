@@ -54,8 +54,13 @@ def arrival_watermarks(readings: DataFrame, delay_seconds: int = 5, window_secon
     )
     rows = rows.withColumn("_prior_rows", F.max("event_time").over(before_row))
 
+    # The per-minute and per-second tables have one row per arrival minute or
+    # second, however many readings; broadcast them (after checking) so the
+    # readings are shuffled only once, for the within-second window.
     if small_enough_to_broadcast(minutes):
         minutes = F.broadcast(minutes)
+    if small_enough_to_broadcast(seconds):
+        seconds = F.broadcast(seconds)
     joined = rows.join(minutes, "_minute").join(seconds, ["_minute", "_second"])
     prior = F.greatest("_prior_minutes", "_prior_seconds", "_prior_rows")
     window_start = F.window("event_time", f"{window_seconds} seconds").start

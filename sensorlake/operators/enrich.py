@@ -43,3 +43,8 @@ def type_key(name: str = "type_name", fallback: str = FALLBACK_NAME) -> Column:
     like the fallback merges with the misses.  An empty name stays empty.
     """
     return F.coalesce(F.col(name), F.lit(fallback))
+
+
+def with_processing_time(readings: DataFrame, name: str = "proc_time") -> DataFrame:
+    """Add the wall-clock time at which each row is processed (for lookup freshness)."""
+    return readings.withColumn(name, F.current_timestamp())

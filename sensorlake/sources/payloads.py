@@ -80,8 +80,13 @@ def spread_for_decoding(messages: DataFrame) -> DataFrame:
     spark = messages.sparkSession
     if messages.isStreaming:
         return messages
-    cores = spark.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() < cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        partitions = messages.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
+        return messages
+    if partitions < cores:
         return messages.repartition(cores)
     return messages
 
