@@ -36,7 +36,8 @@ def arrival_watermarks(readings: DataFrame, delay_seconds: int = 5, window_secon
     """Add ``window_start``, ``watermark`` (NULL for the first reading) and ``late``.
 
     ``readings`` holds valid readings with ``broker_time``, ``topic_partition``,
-    ``msg_offset`` and ``event_time``, one row per message.
+    ``msg_offset`` and ``event_time``, one row per message.  It is read three
+    times (rows, per-minute and per-second maxima); persist it if it is costly.
     """
     us = F.unix_micros("broker_time")
     rows = readings.withColumn("_minute", F.floor(us / _MINUTE_US)).withColumn("_second", F.floor(us / _SECOND_US))

@@ -24,10 +24,20 @@ def valid_readings_with_arrival(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def late_row_audit(spark: SparkSession, tables_dir: str, delay_seconds: int = 5) -> DataFrame:
-    """Valid readings a record-at-a-time replay drops as late, with the watermark they met."""
+    """Valid readings a record-at-a-time replay drops as late, with the watermark they met.
+
+    The decoded readings feed three branches (rows, per-minute and per-second
+    maxima), so they are persisted once instead of being decoded three times;
+    the audit is written out and returned from storage.
+    """
     use_utc(spark)
-    marked = arrival_watermarks(valid_readings_with_arrival(spark, tables_dir), delay_seconds)
-    return marked.filter("late").select("topic_partition", "msg_offset", "event_time", "window_start", "watermark")
+    readings = valid_readings_with_arrival(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        marked = arrival_watermarks(readings, delay_seconds)
+        late = marked.filter("late").select("topic_partition", "msg_offset", "event_time", "window_start", "watermark")
+        return write_parquet(late, spark, None, "late_row_audit")
+    finally:
+        readings.unpersist()
 
 
 def arrival_order_summary(spark: SparkSession, tables_dir: str, delay_seconds: int = 5) -> DataFrame:

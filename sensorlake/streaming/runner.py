@@ -22,3 +22,23 @@ def run_available(writer: DataStreamWriter, timeout_s: float | None = None) -> S
     if query.exception() is not None:
         raise query.exception()
     return query
+
+
+def run_all_available(writers: list[DataStreamWriter]) -> list[StreamingQuery]:
+    """Start several queries over the same source together and run them to completion.
+
+    The queries share the cluster while each waits on its own state commits,
+    instead of running one after another.
+    """
+    queries = [w.trigger(processingTime="0 seconds").start() for w in writers]
+    try:
+        for _ in range(2):
+            for q in queries:
+                q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    for q in queries:
+        if q.exception() is not None:
+            raise q.exception()
+    return queries
