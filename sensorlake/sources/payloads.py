@@ -39,13 +39,20 @@ REJECT_REASONS = ("event_time", "temperature", "humidity")
 
 
 def decode_payload_columns(df: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add ``decoded`` (payload is one JSON object) and the four typed reading fields."""
+    """Add ``decoded`` (payload is one JSON object) and the four typed reading fields.
+
+    The result is emitted through a one-row ``inline`` generator.  Predicates of
+    later steps (``decoded``, validity, reasons) cannot be pushed beneath a
+    generator, so the JSON parser runs exactly once per message, after any
+    repartitioning of the input, instead of once in a pushed-down filter (in
+    the scan's tasks) and again in the projection.
+    """
     text = F.col(payload)
     trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
     raw = F.from_json(text, RAW_PAYLOAD, JSON_OPTIONS)
     framed = trimmed.startswith("{") & trimmed.endswith("}")
     decoded = F.coalesce(raw.isNotNull() & raw[_CORRUPT].isNull() & framed, F.lit(False))
-    return (
+    parsed = (
         df.withColumn("_raw", raw)
         .withColumn("decoded", decoded)
         .withColumn("type_id", parse_int_text(F.col("_raw.type_id")))
@@ -54,6 +61,7 @@ def decode_payload_columns(df: DataFrame, payload: str = "payload") -> DataFrame
         .withColumn("humidity", parse_double_text(F.col("_raw.humidity")))
         .drop("_raw")
     )
+    return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
 
 
 def valid_reading() -> Column:
