@@ -13,9 +13,27 @@ FALLBACK_NAME = "UNKNOWN"
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+_CHECKED: dict[tuple, bool] = {}
+
+
 def small_enough_to_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Check a side's size before broadcasting it: at most ``max_rows`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """Check a side's size before broadcasting it: at most ``max_rows`` rows.
+
+    A stored table is counted once per set of files (a new snapshot has new
+    files and is counted again); derived frames are counted every time.
+    """
+    try:
+        files = tuple(sorted(df.inputFiles()))
+        plan_key = df.semanticHash()
+    except Exception:
+        files, plan_key = (), None
+    key = (files, plan_key, max_rows) if files else None
+    if key is not None and key in _CHECKED:
+        return _CHECKED[key]
+    small = df.limit(max_rows + 1).count() <= max_rows
+    if key is not None:
+        _CHECKED[key] = small
+    return small
 
 
 def lookup_type_names(
