@@ -24,13 +24,23 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators.enrich import lookup_type_names
+from sensorlake.operators.enrich import lookup_type_names, with_processing_time
 from sensorlake.schemas import DEVICE_TYPES
 from sensorlake.sources.payloads import READING_FIELDS, decode_payload_columns, valid_reading
 from sensorlake.streaming.landing import DEFAULT_DEDUP_HORIZON
 
 DEFAULT_TTL_SECONDS = 600.0
-ENRICHED_COLUMNS = ("topic_partition", "msg_offset", "event_time", "type_id", "type_name", "temperature", "humidity", "dimension_version")
+ENRICHED_COLUMNS = (
+    "topic_partition",
+    "msg_offset",
+    "event_time",
+    "type_id",
+    "type_name",
+    "temperature",
+    "humidity",
+    "dimension_version",
+    "proc_time",
+)
 
 
 def snapshot_versions(root: str) -> list[int]:
@@ -96,7 +106,7 @@ def lookup_writer(readings: DataFrame, cache: SnapshotCache, out_dir: str, check
 
     def write(batch: DataFrame, batch_id: int) -> None:
         version, dim = cache.current(batch)
-        enriched = lookup_type_names(batch, dim).withColumn("dimension_version", F.lit(version))
+        enriched = with_processing_time(lookup_type_names(batch, dim)).withColumn("dimension_version", F.lit(version))
         enriched.select(*ENRICHED_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
     return readings.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)

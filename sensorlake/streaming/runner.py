@@ -2,9 +2,33 @@
 
 from __future__ import annotations
 
+import contextlib
+
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+@contextlib.contextmanager
+def state_partitions_for_cores(spark: SparkSession):
+    """Start queries with at most one state partition per core.
+
+    A stateful query fixes its state partition count (the shuffle partition
+    setting) when its checkpoint is created, and every partition of every
+    stateful operator commits once per micro-batch.  More partitions than cores
+    only adds commits, so new queries are started with
+    ``min(spark.sql.shuffle.partitions, default parallelism)``; the session
+    setting is restored afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set(key, str(min(int(before), max(cores, 1))))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_available(writer: DataStreamWriter, timeout_s: float | None = None) -> StreamingQuery:
     """Start ``writer`` and process everything the source holds, then stop.
 
@@ -12,7 +36,9 @@ def run_available(writer: DataStreamWriter, timeout_s: float | None = None) -> S
     keeps running the empty batches that advance the watermark, which is what
     closes (and emits) the last complete windows.
     """
-    query = writer.trigger(processingTime="0 seconds").start()
+    spark = SparkSession.active()
+    with state_partitions_for_cores(spark):
+        query = writer.trigger(processingTime="0 seconds").start()
     try:
         query.processAllAvailable()
         # One more round lets a batch that only moved the watermark emit its windows.
@@ -30,7 +56,8 @@ def run_all_available(writers: list[DataStreamWriter]) -> list[StreamingQuery]:
     The queries share the cluster while each waits on its own state commits,
     instead of running one after another.
     """
-    queries = [w.trigger(processingTime="0 seconds").start() for w in writers]
+    with state_partitions_for_cores(SparkSession.active()):
+        queries = [w.trigger(processingTime="0 seconds").start() for w in writers]
     try:
         for _ in range(2):
             for q in queries:
