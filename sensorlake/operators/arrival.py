@@ -6,23 +6,31 @@ seen so far minus the delay, and drops a reading whose window has already
 ended at or before that watermark.  This module reproduces that outcome for a
 whole stored topic without replaying it row by row.
 
-The running maximum over arrival order is a prefix maximum, computed in three
-levels so that no step sees more than a bounded slice:
-
-1. per arrival minute, the largest event time; a running maximum over the
-   minutes (one row per minute of broker time, however many readings);
-2. per arrival second within its minute, the largest event time; a running
-   maximum over the (at most 60) seconds of each minute;
-3. within one arrival second, a running maximum over the rows in arrival order.
-
-Broker time is the topic's append time, so the rows in one second are bounded
-by the topic's write throughput, not by the size of the store; that level is a
-sort-based window that spills if it must.
+The running maximum over arrival order is a prefix maximum.  It is computed
+over a hierarchy of arrival keys, each level refining the previous one:
+
+====================  ===============================  ==========================
+level                 groups (prefix taken within)      group size bounded by
+====================  ===============================  ==========================
+arrival minute        all minutes                      minutes in the topic
+arrival second        seconds of one minute            60
+exact broker time     broker times of one second       distinct times per second
+topic partition       partitions at one broker time    number of topic partitions
+message               offsets of one partition at one  one broker write batch
+                      broker time
+====================  ===============================  ==========================
+
+For every level, the largest event time per key is aggregated, and a running
+maximum over the strictly earlier keys of the same parent gives the level's
+"prior" value; a message's watermark input is the greatest of its five prior
+values.  No step sorts or buffers more than one bounded group, so a burst of
+arrivals (say a bulk re-delivery stamped with one broker time) spreads over
+topic partitions and offsets instead of landing in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.operators.enrich import small_enough_to_broadcast
@@ -32,53 +40,57 @@ _MINUTE_US = 60_000_000
 _SECOND_US = 1_000_000
 
 
-def arrival_watermarks(readings: DataFrame, delay_seconds: int = 5, window_seconds: int = 60) -> DataFrame:
-    """Add ``window_start``, ``watermark`` (NULL for the first reading) and ``late``.
+def _seconds(n: int) -> Column:
+    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(n))
 
-    ``readings`` holds valid readings with ``broker_time``, ``topic_partition``,
-    ``msg_offset`` and ``event_time``, one row per message.  It is read three
-    times (rows, per-minute and per-second maxima); persist it if it is costly.
-    """
-    us = F.unix_micros("broker_time")
-    rows = readings.withColumn("_minute", F.floor(us / _MINUTE_US)).withColumn("_second", F.floor(us / _SECOND_US))
 
-    minutes = rows.groupBy("_minute").agg(F.max("event_time").alias("_m_max"))
-    before_minute = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
-    minutes = minutes.select("_minute", F.max("_m_max").over(before_minute).alias("_prior_minutes"))
+def _level_prior(rows: DataFrame, keys: list[str], parent: list[str], order: str, name: str) -> DataFrame:
+    """Per key: the largest event time over strictly earlier keys of the same parent."""
+    per_key = rows.groupBy(*keys).agg(F.max("event_time").alias("_key_max"))
+    before = Window.partitionBy(*parent).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_key.select(*keys, F.max("_key_max").over(before).alias(name))
+    if small_enough_to_broadcast(prior):
+        prior = F.broadcast(prior)
+    return prior
 
-    seconds = rows.groupBy("_minute", "_second").agg(F.max("event_time").alias("_s_max"))
-    before_second = Window.partitionBy("_minute").orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
-    seconds = seconds.select("_minute", "_second", F.max("_s_max").over(before_second).alias("_prior_seconds"))
 
+def prior_event_time(readings: DataFrame) -> DataFrame:
+    """Add ``prior_max``: the largest event time among readings strictly earlier in arrival order."""
+    us = F.unix_micros("broker_time")
+    rows = readings.withColumn("_minute", F.floor(us / _MINUTE_US)).withColumn("_second", F.floor(us / _SECOND_US))
+    levels = [
+        (["_minute"], [], "_minute", "_p_minute"),
+        (["_minute", "_second"], ["_minute"], "_second", "_p_second"),
+        (["_second", "broker_time"], ["_second"], "broker_time", "_p_time"),
+        (["broker_time", "topic_partition"], ["broker_time"], "topic_partition", "_p_partition"),
+    ]
     before_row = (
-        Window.partitionBy("_second").orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    rows = rows.withColumn("_prior_rows", F.max("event_time").over(before_row))
-
-    # The per-minute and per-second tables have one row per arrival minute or
-    # second, however many readings; broadcast them (after checking) so the
-    # readings are shuffled only once, for the within-second window.
-    if small_enough_to_broadcast(minutes):
-        minutes = F.broadcast(minutes)
-    if small_enough_to_broadcast(seconds):
-        seconds = F.broadcast(seconds)
-    joined = rows.join(minutes, "_minute").join(seconds, ["_minute", "_second"])
-    prior = F.greatest("_prior_minutes", "_prior_seconds", "_prior_rows")
-    window_start = F.window("event_time", f"{window_seconds} seconds").start
-    out = (
-        joined.withColumn("watermark", prior - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds)))
-        .withColumn("window_start", window_start)
+        Window.partitionBy("broker_time", "topic_partition").orderBy("msg_offset")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    late = (out["window_start"] + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(window_seconds))) <= out["watermark"]
-    return out.withColumn("late", F.coalesce(late, F.lit(False))).drop(
-        "_minute", "_second", "_prior_minutes", "_prior_seconds", "_prior_rows"
+    out = rows.withColumn("_p_row", F.max("event_time").over(before_row))
+    for keys, parent, order, name in levels:
+        out = out.join(_level_prior(rows, keys, parent, order, name), keys)
+    prior = F.greatest(*(F.col(n) for n in ("_p_minute", "_p_second", "_p_time", "_p_partition", "_p_row")))
+    return out.withColumn("prior_max", prior).drop(
+        "_minute", "_second", "_p_minute", "_p_second", "_p_time", "_p_partition", "_p_row"
     )
 
 
+def arrival_watermarks(readings: DataFrame, delay_seconds: int = 5, window_seconds: int = 60) -> DataFrame:
+    """Add ``window_start``, ``watermark`` (NULL for the first reading) and ``late``.
+
+    ``readings`` holds valid readings with ``broker_time``, ``topic_partition``,
+    ``msg_offset`` and ``event_time``, one row per message.  It is read once per
+    level; persist it if it is costly to recompute.
+    """
+    out = prior_event_time(readings)
+    out = out.withColumn("watermark", F.col("prior_max") - _seconds(delay_seconds)).drop("prior_max")
+    out = out.withColumn("window_start", F.window("event_time", f"{window_seconds} seconds").start)
+    late = (F.col("window_start") + _seconds(window_seconds)) <= F.col("watermark")
+    return out.withColumn("late", F.coalesce(late, F.lit(False)))
+
+
 def final_watermark(readings: DataFrame, delay_seconds: int = 5) -> DataFrame:
     """One row: the largest event time minus the delay (where open windows start)."""
-    return readings.agg(
-        (F.max("event_time") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds))).alias(
-            "final_watermark"
-        )
-    )
+    return readings.agg((F.max("event_time") - _seconds(delay_seconds)).alias("final_watermark"))
