@@ -9,9 +9,10 @@ the shuffle and a hot type costs one small buffer per window, not its rows.
 from __future__ import annotations
 
 from decimal import ROUND_HALF_UP, Decimal
-from typing import Callable
+from typing import Callable, Iterator, Tuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -113,7 +114,9 @@ def approx_median_windows(
 
 # -- user function per window -------------------------------------------------
 
-WindowFunction = Callable[[tuple, pa.Table], pa.Table]
+# A per-window function receives the group key and the group's readings as an
+# iterator of Arrow record batches, and yields record batches of its output.
+WindowFunction = Callable[[tuple, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 STANDARD_OUTPUT = T.StructType(
     [
@@ -127,37 +130,66 @@ STANDARD_OUTPUT = T.StructType(
 _MICRO = Decimal("0.000001")
 
 
-def standard_window_function(key: tuple, readings: pa.Table) -> pa.Table:
+def _exact_decimal(v: float) -> Decimal:
+    d = Decimal(repr(v))
+    return d if d.as_tuple().exponent >= -6 else d.quantize(_MICRO, rounding=ROUND_HALF_UP)
+
+
+def _median_from_counts(counts: dict[float, int]) -> float:
+    n = sum(counts.values())
+    lo_rank, hi_rank = (n - 1) // 2, n // 2
+    lo = hi = None
+    seen = 0
+    for value in sorted(counts):
+        seen += counts[value]
+        if lo is None and seen > lo_rank:
+            lo = value
+        if seen > hi_rank:
+            hi = value
+            break
+    return lo if lo == hi else (lo + hi) / 2
+
+
+def standard_window_function(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The project's per-window function: label, key, mean and median, rounded.
 
     ``key`` is ``(window, type_name)`` with ``window`` a mapping of ``start`` and
-    ``end``; ``readings`` holds every reading of the group.  The arithmetic
-    matches ``summarize_windows``: the mean sums 6-decimal values exactly, the
-    median averages the two middle values, and Python's ``round`` rounds the
-    binary value with exact ties to even.
+    ``end``.  The readings stream in as record batches; the function keeps an
+    exact decimal sum and a count per distinct humidity, so its memory follows
+    the number of distinct humidity values, not the number of readings.  The
+    arithmetic matches ``summarize_windows``: the mean sums 6-decimal values
+    exactly, the median averages the two middle values, and Python's ``round``
+    rounds the binary value with exact ties to even.
     """
     window, name = key
     start = window["start"]
-    temps = readings.column("temperature").to_pylist()
-    hums = sorted(readings.column("humidity").to_pylist())
-    total = sum(Decimal(repr(v)).quantize(_MICRO, rounding=ROUND_HALF_UP) for v in temps)
-    mean = float(total) / len(temps)
-    n = len(hums)
-    median = hums[n // 2] if n % 2 else (hums[n // 2 - 1] + hums[n // 2]) / 2
-    return pa.table(
+    total = Decimal(0)
+    n = 0
+    counts: dict[float, int] = {}
+    for batch in batches:
+        temps = batch.column("temperature").to_pylist()
+        total += sum(_exact_decimal(v) for v in temps)
+        n += len(temps)
+        for item in pc.value_counts(batch.column("humidity")).to_pylist():
+            counts[item["values"]] = counts.get(item["values"], 0) + item["counts"]
+    if n == 0:
+        return
+    mean = float(total) / n
+    median = _median_from_counts(counts)
+    yield pa.RecordBatch.from_pydict(
         {
             "window_start": pa.array([start], pa.timestamp("us", tz="UTC")),
-            "window_time": [start.strftime("%H:%M")],
+            "window_time": pa.array([start.strftime("%H:%M")], pa.string()),
             "type_name": pa.array([name], pa.string()),
-            "avg_temperature": [round(mean, 2)],
-            "median_humidity": [round(median, 2)],
+            "avg_temperature": pa.array([round(mean, 2)], pa.float64()),
+            "median_humidity": pa.array([round(median, 2)], pa.float64()),
         }
     )
 
 
-def _call_with_plain_key(func: WindowFunction) -> Callable[[tuple, pa.Table], pa.Table]:
-    def call(key: tuple, readings: pa.Table) -> pa.Table:
-        return func(tuple(k.as_py() for k in key), readings)
+def _call_with_plain_key(func: WindowFunction):
+    def call(key: Tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from func(tuple(k.as_py() for k in key), batches)
 
     return call
 
@@ -171,17 +203,16 @@ def apply_per_window(
     name_col: str = "type_name",
     fallback: str = FALLBACK_NAME,
 ) -> DataFrame:
-    """Call ``func(key, readings)`` once per non-empty (window, type name) group.
+    """Call ``func(key, batches)`` once per non-empty (window, type name) group.
 
     ``key`` is ``(window, type_name)`` where ``window`` maps ``start`` and ``end``
-    to UTC datetimes; ``readings`` is a ``pyarrow.Table`` of the group's
-    ``temperature`` and ``humidity``, repeats included, in no promised order.
-    ``func`` returns a ``pyarrow.Table`` of zero or more rows of ``schema``.
-
-    Spark shuffles the rows by key and hands each group to one Python call in
-    Arrow form, so a single group must fit in a task's memory; the built-in
-    ``summarize_windows`` has no such limit and is preferred where it can
-    express the result.
+    to UTC datetimes; ``batches`` iterates over Arrow record batches holding the
+    group's ``temperature`` and ``humidity``, repeats included, in no promised
+    order.  ``func`` yields record batches of zero or more rows of ``schema``.
+
+    Spark shuffles the rows by key and streams each group to one Python call
+    in Arrow batches, so a function that folds the batches (as the standard
+    one does) never holds a whole group in memory.
     """
     spark = enriched.sparkSession
     ship_library(spark)

@@ -134,3 +134,21 @@ def test_payload_outcomes(spark):
             assert row.decoded and row.reason == expected, name
     assert out[names.index("quoted numbers")].temperature == 20.5
     assert out[names.index("bare Infinity")].temperature == float("inf")
+
+
+def test_standard_window_function_folds_batches():
+    import pyarrow as pa
+
+    from sensorlake.operators.windows import standard_window_function
+
+    batches = [
+        pa.RecordBatch.from_pydict({"temperature": [2.67, 2.68], "humidity": [40.0, 50.0]}),
+        pa.RecordBatch.from_pydict({"temperature": [2.675], "humidity": [50.0]}),
+        pa.RecordBatch.from_pydict({"temperature": [1.0], "humidity": [10.0]}),
+    ]
+    key = ({"start": dt.datetime(2024, 1, 1, 12, 34), "end": dt.datetime(2024, 1, 1, 12, 35)}, "Thermostat")
+    (out,) = list(standard_window_function(key, iter(batches)))
+    row = out.to_pylist()[0]
+    assert row["window_time"] == "12:34" and row["type_name"] == "Thermostat"
+    assert row["avg_temperature"] == round((2.67 + 2.68 + 2.675 + 1.0) / 4, 2)
+    assert row["median_humidity"] == 45.0
