@@ -65,12 +65,16 @@ def replay_topic_summary(
     out_dir: str | None = None,
     quarantine_dir: str | None = None,
     window: str = DEFAULT_WINDOW,
+    deduplicate: bool = True,
 ) -> DataFrame:
     """Batch job over the whole stored topic, earliest to latest offset.
 
     Decodes every message, writes rejected ones with their reason to a
     quarantine folder, and summarises the valid readings per window and type
     name.  Arrival order plays no part: late rows and the last window count.
+    Copies of a message (same partition and offset) count once; a caller
+    reading a live topic, where offsets never repeat, may pass
+    ``deduplicate=False`` to skip that shuffle.
     """
     use_utc(spark)
     # Decode once; both outputs read the classified rows.  Valid rows carry no
@@ -80,9 +84,9 @@ def replay_topic_summary(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
-        write_parquet(rejected_messages(outcomes), spark, quarantine_dir, "topic_rejects")
+        write_parquet(rejected_messages(outcomes, deduplicate), spark, quarantine_dir, "topic_rejects")
         dim = read_table(spark, tables_dir, "device_types")
-        summary = summarize_windows(lookup_type_names(valid_readings(outcomes), dim), window=window)
+        summary = summarize_windows(lookup_type_names(valid_readings(outcomes, deduplicate), dim), window=window)
         return write_parquet(summary, spark, out_dir, "topic_summary")
     finally:
         outcomes.unpersist()

@@ -121,16 +121,20 @@ def decode_with_outcome(messages: DataFrame, keep: tuple[str, ...] = ()) -> Data
     )
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per (topic_partition, msg_offset); rows sharing that pair are copies."""
-    return messages.dropDuplicates(["topic_partition", "msg_offset"])
+def distinct_messages(messages: DataFrame, deduplicate: bool = True) -> DataFrame:
+    """One row per (topic_partition, msg_offset); rows sharing that pair are copies.
+
+    A live topic never repeats a (partition, offset), so readers of one can pass
+    ``deduplicate=False`` and skip the shuffle; stored exports may hold copies.
+    """
+    return messages.dropDuplicates(["topic_partition", "msg_offset"]) if deduplicate else messages
 
 
 def _outcomes(messages: DataFrame) -> DataFrame:
     return messages if "reason" in messages.columns else decode_with_outcome(messages)
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Decoded readings, one per distinct message whose payload is a JSON object.
 
     Decoding happens before de-duplication so that only the narrow typed
@@ -138,27 +142,32 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     messages or the output of ``decode_with_outcome``.
     """
     out = _outcomes(messages)
-    return distinct_messages(out.filter("decoded").select("topic_partition", "msg_offset", *READING_FIELDS))
+    return distinct_messages(
+        out.filter("decoded").select("topic_partition", "msg_offset", *READING_FIELDS), deduplicate
+    )
 
 
-def valid_readings(messages: DataFrame) -> DataFrame:
+def valid_readings(messages: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Distinct decoded messages that pass the validity checks."""
     out = _outcomes(messages)
     return distinct_messages(
         out.filter(F.col("decoded") & F.col("reason").isNull()).select(
             "topic_partition", "msg_offset", *READING_FIELDS
-        )
+        ),
+        deduplicate,
     )
 
 
-def rejected_messages(messages: DataFrame) -> DataFrame:
+def rejected_messages(messages: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Decoded messages that fail a validity check, with the payload and the reason."""
     out = _outcomes(messages)
     bad = out.filter(F.col("reason").isNotNull())
-    return distinct_messages(bad.select("topic_partition", "msg_offset", "payload", "reason"))
+    return distinct_messages(bad.select("topic_partition", "msg_offset", "payload", "reason"), deduplicate)
 
 
-def unparsable_messages(messages: DataFrame) -> DataFrame:
+def unparsable_messages(messages: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Distinct messages whose payload yields no reading at all (tombstones included)."""
     out = _outcomes(messages)
-    return distinct_messages(out.filter(~F.col("decoded")).select("topic_partition", "msg_offset", "payload"))
+    return distinct_messages(
+        out.filter(~F.col("decoded")).select("topic_partition", "msg_offset", "payload"), deduplicate
+    )
