@@ -81,8 +81,13 @@ def ship_library(spark: SparkSession) -> None:
     package_dir = os.path.dirname(os.path.abspath(__file__))
     if importlib.util.find_spec("sensorlake") is None:
         return
-    target = f"{fresh_dir(spark, 'pyfiles')}"
-    os.makedirs(target, exist_ok=True)
+    root = work_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        # The archive is a driver-side artifact: Spark serves it to executors.
+        target = tempfile.mkdtemp(prefix="sensorlake-pyfiles-")
+    else:
+        target = fresh_dir(spark, "pyfiles").removeprefix("file:")
+        os.makedirs(target, exist_ok=True)
     archive = os.path.join(target, "sensorlake.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):

@@ -17,7 +17,6 @@ complete version is the current dimension.
 
 from __future__ import annotations
 
-import os
 import time
 from typing import Callable
 
@@ -43,13 +42,21 @@ ENRICHED_COLUMNS = (
 )
 
 
-def snapshot_versions(root: str) -> list[int]:
-    """Complete snapshot versions under ``root`` (a folder counts once its write committed)."""
-    if not os.path.isdir(root):
+def snapshot_versions(spark: SparkSession, root: str) -> list[int]:
+    """Complete snapshot versions under ``root`` (a folder counts once its write committed).
+
+    Listed through the Hadoop file system of ``root``, so the snapshots may live
+    on any store the cluster can read (HDFS, object stores, local disk).
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
         return []
     found = []
-    for name in os.listdir(root):
-        if name.startswith("version=") and os.path.exists(os.path.join(root, name, "_SUCCESS")):
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             found.append(int(name.split("=", 1)[1]))
     return sorted(found)
 
@@ -93,7 +100,7 @@ class SnapshotCache:
         now = self.clock(batch)
         stale = self.loaded_at is None or now - self.loaded_at >= self.ttl
         if stale:
-            versions = snapshot_versions(self.root)
+            versions = snapshot_versions(self.spark, self.root)
             if not versions:
                 raise FileNotFoundError(f"no dimension snapshot under {self.root}")
             self.version = versions[-1]
