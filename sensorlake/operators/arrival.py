@@ -33,7 +33,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.operators.enrich import small_enough_to_broadcast
+from sensorlake.operators.enrich import MAX_BROADCAST_ROWS
 
 ARRIVAL_ORDER = ("broker_time", "topic_partition", "msg_offset")
 _MINUTE_US = 60_000_000
@@ -44,33 +44,52 @@ def _seconds(n: int) -> Column:
     return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(n))
 
 
-def _level_prior(rows: DataFrame, keys: list[str], parent: list[str], order: str, name: str) -> DataFrame:
+def _level_prior(
+    rows: DataFrame, keys: list[str], parent: list[str], order: str, name: str, broadcast: bool
+) -> DataFrame:
     """Per key: the largest event time over strictly earlier keys of the same parent."""
     per_key = rows.groupBy(*keys).agg(F.max("event_time").alias("_key_max"))
     before = Window.partitionBy(*parent).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     prior = per_key.select(*keys, F.max("_key_max").over(before).alias(name))
-    if small_enough_to_broadcast(prior):
-        prior = F.broadcast(prior)
-    return prior
+    return F.broadcast(prior) if broadcast else prior
 
 
-def prior_event_time(readings: DataFrame) -> DataFrame:
+def _level_sizes(readings: DataFrame) -> tuple[int, int, int]:
+    """Upper bounds of the level tables' sizes, from one aggregate.
+
+    Minutes and seconds are bounded by the broker-time span, the finer levels
+    by the number of readings.
+    """
+    stats = readings.agg(
+        F.min(F.unix_micros("broker_time")).alias("lo"),
+        F.max(F.unix_micros("broker_time")).alias("hi"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+    if stats["n"] == 0:
+        return 0, 0, 0
+    minutes = stats["hi"] // _MINUTE_US - stats["lo"] // _MINUTE_US + 1
+    seconds = stats["hi"] // _SECOND_US - stats["lo"] // _SECOND_US + 1
+    return minutes, seconds, stats["n"]
+
+
+def prior_event_time(readings: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Add ``prior_max``: the largest event time among readings strictly earlier in arrival order."""
     us = F.unix_micros("broker_time")
     rows = readings.withColumn("_minute", F.floor(us / _MINUTE_US)).withColumn("_second", F.floor(us / _SECOND_US))
+    minutes, seconds, n = _level_sizes(readings)
     levels = [
-        (["_minute"], [], "_minute", "_p_minute"),
-        (["_minute", "_second"], ["_minute"], "_second", "_p_second"),
-        (["_second", "broker_time"], ["_second"], "broker_time", "_p_time"),
-        (["broker_time", "topic_partition"], ["broker_time"], "topic_partition", "_p_partition"),
+        (["_minute"], [], "_minute", "_p_minute", minutes),
+        (["_minute", "_second"], ["_minute"], "_second", "_p_second", min(seconds, n)),
+        (["_second", "broker_time"], ["_second"], "broker_time", "_p_time", n),
+        (["broker_time", "topic_partition"], ["broker_time"], "topic_partition", "_p_partition", n),
     ]
     before_row = (
         Window.partitionBy("broker_time", "topic_partition").orderBy("msg_offset")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     out = rows.withColumn("_p_row", F.max("event_time").over(before_row))
-    for keys, parent, order, name in levels:
-        out = out.join(_level_prior(rows, keys, parent, order, name), keys)
+    for keys, parent, order, name, bound in levels:
+        out = out.join(_level_prior(rows, keys, parent, order, name, bound <= max_broadcast_rows), keys)
     prior = F.greatest(*(F.col(n) for n in ("_p_minute", "_p_second", "_p_time", "_p_partition", "_p_row")))
     return out.withColumn("prior_max", prior).drop(
         "_minute", "_second", "_p_minute", "_p_second", "_p_time", "_p_partition", "_p_row"

@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import pytest
+
 from sensorlake.operators.arrival import arrival_watermarks, prior_event_time
 
 
@@ -22,10 +24,12 @@ def _rows(n=600, seed=5):
     return rows
 
 
-def test_prior_maximum_matches_running_maximum(spark):
+@pytest.mark.parametrize("max_broadcast_rows", [1_000_000, 0])
+def test_prior_maximum_matches_running_maximum(spark, max_broadcast_rows):
     rows = _rows()
     df = spark.createDataFrame(rows, "topic_partition int, msg_offset long, broker_time timestamp, event_time timestamp")
-    got = {(r.topic_partition, r.msg_offset): r.prior_max for r in prior_event_time(df).collect()}
+    out = prior_event_time(df, max_broadcast_rows=max_broadcast_rows)
+    got = {(r.topic_partition, r.msg_offset): r.prior_max for r in out.collect()}
     best = None
     expected = {}
     for p, o, bt, et in sorted(rows, key=lambda r: (r[2], r[0], r[1])):
