@@ -220,6 +220,9 @@ def apply_per_window(
     # Hash-partition on the group key with an explicit partition count: the
     # grouped call reuses this partitioning (one shuffle), and adaptive
     # execution does not fold a Python-heavy stage into a handful of tasks.
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    # The count follows the shuffle setting but stays within four tasks per
+    # core, since every task pays for a Python worker round trip.
+    cores = spark.sparkContext.defaultParallelism
+    partitions = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * cores))
     keyed = keyed.repartition(partitions, "window", "type_name")
     return keyed.groupBy("window", "type_name").applyInArrow(_call_with_plain_key(func), schema)
