@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-
 from sensorlake.operators.enrich import lookup_type_names
 from sensorlake.operators.windows import (
     DEFAULT_WINDOW,
@@ -165,13 +164,3 @@ def enrich_lookup_left(spark: SparkSession, tables_dir: str) -> DataFrame:
         "event_time", "type_id", "type_name", "temperature", "humidity"
     )
 
-
-__all__ = [
-    "batch_window_summary",
-    "hourly_window_summary",
-    "replay_topic_summary",
-    "sql_window_summary",
-    "window_apply_summary",
-    "approx_window_median",
-    "enrich_lookup_left",
-]
