@@ -29,15 +29,10 @@ CASES = {
     "stream over archive": (stream_jobs.stream_readings_summary, lambda: load_sql("closed_archive_windows")),
 }
 
-FAST = ("minute summary", "hourly summary", "sql summary", "left lookup", "decoded", "rejects",
-        "unparsable", "listing", "shared names", "violations", "upsert")
-
 
 @pytest.mark.parametrize("case", list(CASES))
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_job_matches_duckdb(spark, data_dir, case, scale):
-    if scale == "sf0.01" and case not in FAST:
-        pytest.skip("slow jobs are checked on the odd tables")
     job, sql = CASES[case]
     tables = os.path.join(data_dir, scale)
     n = assert_same_rows(job(spark, tables), tables, sql())
