@@ -15,7 +15,13 @@ from sensorlake.operators.windows import (
 )
 from sensorlake.plans.outputs import write_parquet
 from sensorlake.session import use_utc
-from sensorlake.sources.payloads import decode_with_outcome, rejected_messages, valid_reading, valid_readings
+from sensorlake.sources.payloads import (
+    decode_with_outcome,
+    distinct_messages,
+    rejected_messages,
+    valid_reading,
+    valid_readings,
+)
 from sensorlake.sources.tables import read_table
 
 
@@ -76,16 +82,16 @@ def replay_topic_summary(
     ``deduplicate=False`` to skip that shuffle.
     """
     use_utc(spark)
-    # Decode once; both outputs read the classified rows.  Valid rows carry no
-    # payload text, so the persisted frame stays narrow.  Persisted blocks lost
-    # with an executor are recomputed from the scan.
-    outcomes = decode_with_outcome(read_table(spark, tables_dir, "sensor_messages")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    # Decode and de-duplicate once; both outputs read the classified rows.
+    # Valid rows carry no payload text, so the shuffle and the persisted frame
+    # stay narrow.  Persisted blocks lost with an executor are recomputed.
+    outcomes = distinct_messages(
+        decode_with_outcome(read_table(spark, tables_dir, "sensor_messages")), deduplicate
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_parquet(rejected_messages(outcomes, deduplicate), spark, quarantine_dir, "topic_rejects")
+        write_parquet(rejected_messages(outcomes, False), spark, quarantine_dir, "topic_rejects")
         dim = read_table(spark, tables_dir, "device_types")
-        summary = summarize_windows(lookup_type_names(valid_readings(outcomes, deduplicate), dim), window=window)
+        summary = summarize_windows(lookup_type_names(valid_readings(outcomes, False), dim), window=window)
         return write_parquet(summary, spark, out_dir, "topic_summary")
     finally:
         outcomes.unpersist()

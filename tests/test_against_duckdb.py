@@ -46,3 +46,11 @@ def test_arrival_jobs_match_running_maximum(spark, data_dir):
     late = assert_same_rows(arrival.late_row_audit(spark, tables), tables, arrival.LATE_ROWS_SQL)
     assert late > 0
     assert_same_rows(arrival.arrival_order_summary(spark, tables), tables, arrival.ARRIVAL_ORDER_SUMMARY_SQL)
+
+
+def test_replay_quarantine_matches_rejects(spark, data_dir, tmp_path):
+    tables = os.path.join(data_dir, "odd")
+    quarantine = str(tmp_path / "quarantine")
+    summary_jobs.replay_topic_summary(spark, tables, quarantine_dir=quarantine)
+    stored = spark.read.parquet(quarantine)
+    assert assert_same_rows(stored, tables, message_jobs.REJECTED_MESSAGES_SQL) > 0
