@@ -54,3 +54,11 @@ def test_replay_quarantine_matches_rejects(spark, data_dir, tmp_path):
     summary_jobs.replay_topic_summary(spark, tables, quarantine_dir=quarantine)
     stored = spark.read.parquet(quarantine)
     assert assert_same_rows(stored, tables, message_jobs.REJECTED_MESSAGES_SQL) > 0
+
+
+def test_stream_quarantine_matches_rejects(spark, data_dir, tmp_path):
+    tables = os.path.join(data_dir, "odd")
+    base = str(tmp_path / "stream")
+    stream_jobs.stream_window_summary(spark, tables, out_dir=base)
+    stored = spark.read.parquet(f"{base}/quarantine")
+    assert assert_same_rows(stored, tables, message_jobs.REJECTED_MESSAGES_SQL) > 0
