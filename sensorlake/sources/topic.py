@@ -40,9 +40,7 @@ def kafka_sink_options(brokers: str, topic: str, linger_ms: int = 50) -> dict[st
     }
 
 
-def read_topic(spark: SparkSession, brokers: str, topic: str) -> DataFrame:
-    """Batch read of a whole topic as (topic_partition, msg_offset, broker_time, msg_key, payload)."""
-    raw = spark.read.format("kafka").options(**kafka_source_options(brokers, topic, ending="latest")).load()
+def _envelope(raw: DataFrame) -> DataFrame:
     return raw.select(
         F.col("partition").alias("topic_partition"),
         F.col("offset").alias("msg_offset"),
@@ -52,6 +50,33 @@ def read_topic(spark: SparkSession, brokers: str, topic: str) -> DataFrame:
     )
 
 
+def read_topic(spark: SparkSession, brokers: str, topic: str) -> DataFrame:
+    """Batch read of a whole topic as (topic_partition, msg_offset, broker_time, msg_key, payload)."""
+    raw = spark.read.format("kafka").options(**kafka_source_options(brokers, topic, ending="latest")).load()
+    return _envelope(raw)
+
+
+def stream_topic(
+    spark: SparkSession,
+    brokers: str,
+    topic: str,
+    group_id: str | None = None,
+    min_partitions: int | None = None,
+    max_offsets_per_trigger: int | None = None,
+) -> DataFrame:
+    """A topic as a stream of message envelopes, from the earliest offset.
+
+    ``min_partitions`` splits topic partitions into more Spark tasks (decoding
+    is CPU-bound); ``max_offsets_per_trigger`` bounds a micro-batch.
+    """
+    reader = spark.readStream.format("kafka").options(**kafka_source_options(brokers, topic, group_id))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    return _envelope(reader.load())
+
+
 def publish_to_kafka(messages: DataFrame, brokers: str, topic: str) -> None:
     """Batch-publish (msg_key, payload) rows; the sink waits for all replicas."""
     (
