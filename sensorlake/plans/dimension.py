@@ -54,7 +54,11 @@ def dimension_upsert(
 
 
 def create_dimension_table(spark: SparkSession, table: str, location: str, replace: bool = False) -> None:
-    """(Re)create the stored dimension table definition, with its comments."""
+    """(Re)create the stored dimension table definition, with its comments.
+
+    The table is external (it has a ``LOCATION``), so replacing it drops only
+    the catalog definition; files under the location are never removed.
+    """
     if replace:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(DIMENSION_DDL.format(table=table, location=location))

@@ -25,3 +25,23 @@ def write_json(df: DataFrame, spark: SparkSession, out_dir: str | None, name: st
     path = out_dir or fresh_dir(spark, name)
     df.select("value").write.mode("errorifexists").text(path)
     return path
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` has committed (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def write_batch_once(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write one micro-batch's rows to its own folder, once.
+
+    A micro-batch replayed after a failure finds its folder committed and
+    writes nothing, so together with the query checkpoint every batch lands
+    exactly once; nothing is ever deleted.
+    """
+    spark = df.sparkSession
+    if committed(spark, path):
+        return
+    df.write.mode("append").format(fmt).save(path)

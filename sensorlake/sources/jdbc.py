@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Column types of the stored table, used when Spark creates it.
-DIMENSION_COLUMN_TYPES = "id INTEGER, type_name VARCHAR(100)"
-
-
 def read_dimension(
     spark: SparkSession, url: str, table: str, user: str, password: str, driver: str | None = None
 ) -> DataFrame:
@@ -24,18 +20,3 @@ def read_dimension(
     df = spark.read.jdbc(url, table, properties=props)
     return df.select(F.col("id").cast("int").alias("id"), F.col("type_name").cast("string").alias("type_name"))
 
-
-def write_dimension(
-    dimension: DataFrame, url: str, table: str, user: str, password: str, driver: str | None = None
-) -> None:
-    """Replace the stored dimension table's rows (for loading a snapshot into the store)."""
-    props = {"user": user, "password": password}
-    if driver:
-        props["driver"] = driver
-    (
-        dimension.select("id", "type_name")
-        .write.option("createTableColumnTypes", DIMENSION_COLUMN_TYPES)
-        .option("truncate", "true")
-        .mode("overwrite")
-        .jdbc(url, table, properties=props)
-    )

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators.enrich import lookup_type_names, with_processing_time
+from sensorlake.plans.outputs import write_batch_once
 from sensorlake.schemas import DEVICE_TYPES
 from sensorlake.sources.payloads import READING_FIELDS, decode_payload_columns, valid_reading
 from sensorlake.streaming.landing import DEFAULT_DEDUP_HORIZON
@@ -114,7 +115,7 @@ def lookup_writer(readings: DataFrame, cache: SnapshotCache, out_dir: str, check
     def write(batch: DataFrame, batch_id: int) -> None:
         version, dim = cache.current(batch)
         enriched = with_processing_time(lookup_type_names(batch, dim)).withColumn("dimension_version", F.lit(version))
-        enriched.select(*ENRICHED_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        write_batch_once(enriched.select(*ENRICHED_COLUMNS), f"{out_dir}/batch={batch_id}")
 
     return readings.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
 
