@@ -44,11 +44,9 @@ def _seconds(n: int) -> Column:
     return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(n))
 
 
-def _level_prior(
-    rows: DataFrame, keys: list[str], parent: list[str], order: str, name: str, broadcast: bool
-) -> DataFrame:
+def _prior_within(per_key: DataFrame, keys: list[str], parent: list[str], order: str, name: str,
+                  broadcast: bool) -> DataFrame:
     """Per key: the largest event time over strictly earlier keys of the same parent."""
-    per_key = rows.groupBy(*keys).agg(F.max("event_time").alias("_key_max"))
     before = Window.partitionBy(*parent).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     prior = per_key.select(*keys, F.max("_key_max").over(before).alias(name))
     return F.broadcast(prior) if broadcast else prior
@@ -77,19 +75,28 @@ def prior_event_time(readings: DataFrame, max_broadcast_rows: int = MAX_BROADCAS
     us = F.unix_micros("broker_time")
     rows = readings.withColumn("_minute", F.floor(us / _MINUTE_US)).withColumn("_second", F.floor(us / _SECOND_US))
     minutes, seconds, n = _level_sizes(readings)
+    # Largest event time per key at each level, each rolled up from the next
+    # finer level so that the readings are aggregated once.
+    per_partition = rows.groupBy("_minute", "_second", "broker_time", "topic_partition").agg(
+        F.max("event_time").alias("_key_max")
+    )
+    per_time = per_partition.groupBy("_minute", "_second", "broker_time").agg(F.max("_key_max").alias("_key_max"))
+    per_second = per_time.groupBy("_minute", "_second").agg(F.max("_key_max").alias("_key_max"))
+    per_minute = per_second.groupBy("_minute").agg(F.max("_key_max").alias("_key_max"))
     levels = [
-        (["_minute"], [], "_minute", "_p_minute", minutes),
-        (["_minute", "_second"], ["_minute"], "_second", "_p_second", min(seconds, n)),
-        (["_second", "broker_time"], ["_second"], "broker_time", "_p_time", n),
-        (["broker_time", "topic_partition"], ["broker_time"], "topic_partition", "_p_partition", n),
+        (per_minute, ["_minute"], [], "_minute", "_p_minute", minutes),
+        (per_second, ["_minute", "_second"], ["_minute"], "_second", "_p_second", min(seconds, n)),
+        (per_time, ["_second", "broker_time"], ["_second"], "broker_time", "_p_time", n),
+        (per_partition, ["broker_time", "topic_partition"], ["broker_time"], "topic_partition", "_p_partition", n),
     ]
     before_row = (
         Window.partitionBy("broker_time", "topic_partition").orderBy("msg_offset")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     out = rows.withColumn("_p_row", F.max("event_time").over(before_row))
-    for keys, parent, order, name, bound in levels:
-        out = out.join(_level_prior(rows, keys, parent, order, name, bound <= max_broadcast_rows), keys)
+    for per_key, keys, parent, order, name, bound in levels:
+        prior = _prior_within(per_key, keys, parent, order, name, bound <= max_broadcast_rows)
+        out = out.join(prior, keys)
     prior = F.greatest(*(F.col(n) for n in ("_p_minute", "_p_second", "_p_time", "_p_partition", "_p_row")))
     return out.withColumn("prior_max", prior).drop(
         "_minute", "_second", "_p_minute", "_p_second", "_p_time", "_p_partition", "_p_row"

@@ -49,6 +49,8 @@ def sample_device_types(spark: SparkSession, profiles: DataFrame, n: int, seed:
     if not small_enough_to_broadcast(profiles):
         raise ValueError("the profile table is too large to pick types from")
     k = profiles.count()
+    if k == 0:
+        raise ValueError("the profile table is empty: there is no device type to draw")
     slots = numbered_profiles(profiles)
     rows = spark.range(n).withColumnRenamed("id", "row_id")
     pick = F.pmod(F.xxhash64(F.lit(seed), F.col("row_id"), F.lit("device-type")), F.lit(k))
