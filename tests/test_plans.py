@@ -20,5 +20,7 @@ def test_archive_summary_plan(spark, data_dir):
     assert plan.count("Exchange hashpartitioning") == 1
     assert "PushedFilters: [IsNotNull(temperature)" in plan or "PushedFilters: [IsNotNull(" in plan
     assert "ReadSchema: struct<type_id:int,event_time:timestamp,temperature:double,humidity:double>" in plan
+    # Partial aggregation before the exchange and final aggregation after it.
+    assert plan.count("ObjectHashAggregate") >= 2
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsIn", "MapInPandas"):
         assert python_node not in plan
