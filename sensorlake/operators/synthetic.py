@@ -37,24 +37,52 @@ def normal_pair(seed: int, row_id: str) -> tuple[Column, Column]:
 
 
 def numbered_profiles(profiles: DataFrame) -> DataFrame:
-    """Profiles numbered 0..k-1 in type_id order (the uniform pick indexes these)."""
+    """Profiles numbered 0..k-1 in type_id order (the uniform pick indexes these).
+
+    For a small, size-checked table: one window over the whole table.
+    """
     order = Window.orderBy("type_id")
     return profiles.select(
         (F.row_number().over(order) - 1).alias("_slot"), "type_id", *PROFILE_COLUMNS
     )
 
 
-def sample_device_types(spark: SparkSession, profiles: DataFrame, n: int, seed: int) -> DataFrame:
-    """Rows 0..n-1, each with a uniformly drawn type and that type's profile."""
-    if not small_enough_to_broadcast(profiles):
-        raise ValueError("the profile table is too large to pick types from")
+def numbered_profiles_distributed(profiles: DataFrame) -> DataFrame:
+    """The same numbering for a table of any size, without a single-task window.
+
+    Rows are range-partitioned by type_id and the partitioning is cut from its
+    lineage (``checkpoint``), so that positions within partitions and the
+    per-partition counts describe the same layout; a running sum over the
+    (few) partition counts gives each partition's first slot.
+    """
+    laid_out = profiles.repartitionByRange("type_id").withColumn("_part", F.spark_partition_id()).checkpoint()
+    within = Window.partitionBy("_part").orderBy("type_id")
+    counts = laid_out.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
+    numbered = laid_out.join(F.broadcast(offsets), "_part")
+    return numbered.select(
+        (F.col("_first") + F.row_number().over(within) - 1).alias("_slot"), "type_id", *PROFILE_COLUMNS
+    )
+
+
+def sample_device_types(
+    spark: SparkSession, profiles: DataFrame, n: int, seed: int, max_broadcast_rows: int | None = None
+) -> DataFrame:
+    """Rows 0..n-1, each with a uniformly drawn type and that type's profile.
+
+    The numbered profile table is broadcast when its row count is within the
+    bound; otherwise it is numbered without a single-task window and joined by
+    a shuffle join.
+    """
     k = profiles.count()
     if k == 0:
         raise ValueError("the profile table is empty: there is no device type to draw")
-    slots = numbered_profiles(profiles)
+    small = small_enough_to_broadcast(profiles) if max_broadcast_rows is None else k <= max_broadcast_rows
+    slots = F.broadcast(numbered_profiles(profiles)) if small else numbered_profiles_distributed(profiles)
     rows = spark.range(n).withColumnRenamed("id", "row_id")
     pick = F.pmod(F.xxhash64(F.lit(seed), F.col("row_id"), F.lit("device-type")), F.lit(k))
-    picked = rows.withColumn("_slot", pick).join(F.broadcast(slots), "_slot")
+    picked = rows.withColumn("_slot", pick).join(slots, "_slot")
     return picked.select("row_id", "type_id", *PROFILE_COLUMNS)
 
 

@@ -69,3 +69,15 @@ def test_type_counts_and_moments_within_bounds(spark, data_dir):
         if row.hum_mean - 3 * row.hum_sd > 0 and row.hum_mean + 3 * row.hum_sd < 100:
             assert abs(row.h_avg - row.hum_mean) <= 5 * row.hum_sd / math.sqrt(row.c)
             assert abs(row.h_sd - row.hum_sd) <= 0.25 * row.hum_sd
+
+
+def test_large_profile_tables_take_the_shuffle_path_with_the_same_rows(spark, data_dir):
+    from sensorlake.operators.synthetic import numbered_profiles, numbered_profiles_distributed
+
+    profiles = _profiles(spark, data_dir).repartition(4)
+    small = numbered_profiles(profiles)
+    spread = numbered_profiles_distributed(profiles)
+    assert sorted(small.collect()) == sorted(spread.collect())
+    a = sample_device_types(spark, profiles, 3000, seed=5)
+    b = sample_device_types(spark, profiles, 3000, seed=5, max_broadcast_rows=0)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
