@@ -22,8 +22,10 @@ message               offsets of one partition at one  one broker write batch
 
 For every level, the largest event time per key is aggregated, and a running
 maximum over the strictly earlier keys of the same parent gives the level's
-"prior" value; a message's watermark input is the greatest of its five prior
-values.  No step sorts or buffers more than one bounded group, so a burst of
+"prior" value; a message's watermark input is the greatest of its prior
+values.  When one aggregate shows that no arrival second holds more than a
+checked number of messages, the three finest levels collapse into a single
+window over each second (fewer shuffles); otherwise all five levels are used.  No step sorts or buffers more than one bounded group, so a burst of
 arrivals (say a bulk re-delivery stamped with one broker time) spreads over
 topic partitions and offsets instead of landing in one task.
 """
@@ -52,29 +54,41 @@ def _prior_within(per_key: DataFrame, keys: list[str], parent: list[str], order:
     return F.broadcast(prior) if broadcast else prior
 
 
-def _level_sizes(readings: DataFrame) -> tuple[int, int, int]:
-    """Upper bounds of the level tables' sizes, from one aggregate.
+def _level_sizes(readings: DataFrame) -> tuple[int, int, int, int]:
+    """Sizes that choose the plan: minutes and seconds spanned, readings, busiest second.
 
-    Minutes and seconds are bounded by the broker-time span, the finer levels
-    by the number of readings.
+    Minutes and seconds bound the coarse level tables; the reading count bounds
+    the finer ones; the busiest arrival second bounds a within-second window.
     """
-    stats = readings.agg(
-        F.min(F.unix_micros("broker_time")).alias("lo"),
-        F.max(F.unix_micros("broker_time")).alias("hi"),
-        F.count(F.lit(1)).alias("n"),
+    per_second = readings.groupBy(F.floor(F.unix_micros("broker_time") / _SECOND_US).alias("s")).agg(
+        F.count(F.lit(1)).alias("c")
+    )
+    stats = per_second.agg(
+        F.min("s").alias("lo"), F.max("s").alias("hi"), F.sum("c").alias("n"), F.max("c").alias("busiest")
     ).first()
-    if stats["n"] == 0:
-        return 0, 0, 0
-    minutes = stats["hi"] // _MINUTE_US - stats["lo"] // _MINUTE_US + 1
-    seconds = stats["hi"] // _SECOND_US - stats["lo"] // _SECOND_US + 1
-    return minutes, seconds, stats["n"]
+    if not stats["n"]:
+        return 0, 0, 0, 0
+    minutes = stats["hi"] // 60 - stats["lo"] // 60 + 1
+    seconds = stats["hi"] - stats["lo"] + 1
+    return minutes, seconds, stats["n"], stats["busiest"]
+
 
+# A within-second window is used only while the busiest arrival second holds at
+# most this many messages; beyond it the finer levels split the second up.
+MAX_SECOND_GROUP_ROWS = 1_000_000
 
-def prior_event_time(readings: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+
+def prior_event_time(
+    readings: DataFrame,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_second_rows: int = MAX_SECOND_GROUP_ROWS,
+) -> DataFrame:
     """Add ``prior_max``: the largest event time among readings strictly earlier in arrival order."""
     us = F.unix_micros("broker_time")
     rows = readings.withColumn("_minute", F.floor(us / _MINUTE_US)).withColumn("_second", F.floor(us / _SECOND_US))
-    minutes, seconds, n = _level_sizes(readings)
+    minutes, seconds, n, busiest = _level_sizes(readings)
+    if busiest <= max_second_rows:
+        return _prior_by_second(rows, minutes, min(seconds, n), max_broadcast_rows)
     # Largest event time per key at each level, each rolled up from the next
     # finer level so that the readings are aggregated once.
     per_partition = rows.groupBy("_minute", "_second", "broker_time", "topic_partition").agg(
@@ -103,6 +117,23 @@ def prior_event_time(readings: DataFrame, max_broadcast_rows: int = MAX_BROADCAS
     )
 
 
+def _prior_by_second(rows: DataFrame, minutes: int, seconds: int, max_broadcast_rows: int) -> DataFrame:
+    """Three levels (minute, second, rows within a second) for seconds of checked size."""
+    per_second = rows.groupBy("_minute", "_second").agg(F.max("event_time").alias("_key_max"))
+    per_minute = per_second.groupBy("_minute").agg(F.max("_key_max").alias("_key_max"))
+    before_row = Window.partitionBy("_second").orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    out = rows.withColumn("_p_row", F.max("event_time").over(before_row))
+    out = out.join(_prior_within(per_minute, ["_minute"], [], "_minute", "_p_minute", minutes <= max_broadcast_rows),
+                   ["_minute"])
+    out = out.join(
+        _prior_within(per_second, ["_minute", "_second"], ["_minute"], "_second", "_p_second",
+                      seconds <= max_broadcast_rows),
+        ["_minute", "_second"],
+    )
+    prior = F.greatest("_p_minute", "_p_second", "_p_row")
+    return out.withColumn("prior_max", prior).drop("_minute", "_second", "_p_minute", "_p_second", "_p_row")
+
+
 def arrival_watermarks(readings: DataFrame, delay_seconds: int = 5, window_seconds: int = 60) -> DataFrame:
     """Add ``window_start``, ``watermark`` (NULL for the first reading) and ``late``.
 

@@ -24,11 +24,12 @@ def _rows(n=600, seed=5):
     return rows
 
 
+@pytest.mark.parametrize("max_second_rows", [1_000_000, 0])
 @pytest.mark.parametrize("max_broadcast_rows", [1_000_000, 0])
-def test_prior_maximum_matches_running_maximum(spark, max_broadcast_rows):
+def test_prior_maximum_matches_running_maximum(spark, max_broadcast_rows, max_second_rows):
     rows = _rows()
     df = spark.createDataFrame(rows, "topic_partition int, msg_offset long, broker_time timestamp, event_time timestamp")
-    out = prior_event_time(df, max_broadcast_rows=max_broadcast_rows)
+    out = prior_event_time(df, max_broadcast_rows=max_broadcast_rows, max_second_rows=max_second_rows)
     got = {(r.topic_partition, r.msg_offset): r.prior_max for r in out.collect()}
     best = None
     expected = {}
