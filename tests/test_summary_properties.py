@@ -54,3 +54,18 @@ def test_summary_matches_brute_force_under_any_partitioning(spark, seed):
         readings = spark.createDataFrame(rows, schema).repartition(parts)
         got = {tuple(r) for r in summarize_windows(lookup_type_names(readings, dim)).collect()}
         assert got == expected
+
+
+def test_lookup_without_broadcast_gives_the_same_summary(spark, data_dir):
+    import os
+
+    from sensorlake.plans.summaries import valid_archive_readings
+    from sensorlake.sources.tables import read_table
+
+    tables = os.path.join(data_dir, "odd")
+    readings = valid_archive_readings(spark, tables)
+    dim = read_table(spark, tables, "device_types")
+    broadcast = summarize_windows(lookup_type_names(readings, dim))
+    shuffled = summarize_windows(lookup_type_names(readings, dim, max_broadcast_rows=0))
+    assert shuffled.count() > 0
+    assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
