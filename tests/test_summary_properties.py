@@ -69,3 +69,22 @@ def test_lookup_without_broadcast_gives_the_same_summary(spark, data_dir):
     shuffled = summarize_windows(lookup_type_names(readings, dim, max_broadcast_rows=0))
     assert shuffled.count() > 0
     assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
+
+
+def test_hot_group_holding_a_third_of_the_rows(spark):
+    rnd = random.Random(9)
+    base = dt.datetime(2026, 3, 2, 12, 0, 0)
+    rows = []
+    for i in range(9000):
+        if i % 3 == 0:
+            # One type, one minute: a third of all rows in a single group.
+            rows.append((5, base + dt.timedelta(milliseconds=rnd.randrange(60_000)),
+                         round(rnd.uniform(0, 40), 2), round(rnd.uniform(0, 100), 2)))
+        else:
+            rows.append((rnd.choice([1, 4, None]), base + dt.timedelta(milliseconds=rnd.randrange(3_600_000)),
+                         round(rnd.uniform(0, 40), 2), round(rnd.uniform(0, 100), 2)))
+    schema = "type_id int, event_time timestamp, temperature double, humidity double"
+    dim = spark.createDataFrame(DIMENSION, "id int, type_name string")
+    readings = spark.createDataFrame(rows, schema).repartition(6)
+    got = {tuple(r) for r in summarize_windows(lookup_type_names(readings, dim)).collect()}
+    assert got == _brute_force(rows)
