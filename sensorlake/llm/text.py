@@ -59,6 +59,32 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return write_parquet(df, df.sparkSession, None, name)
 
 
+def key_runs(batches: Iterator[pa.RecordBatch], keys: list[str], most: int) -> Iterator[dict[str, np.ndarray]]:
+    """From batches sorted by ``keys``, the columns of each run of rows with equal keys, cut to ``most`` rows."""
+    waiting: dict[str, np.ndarray] | None = None
+
+    def cut(part: dict[str, np.ndarray], final: bool) -> Iterator[dict[str, np.ndarray]]:
+        nonlocal waiting
+        rows = len(part[keys[0]])
+        new = np.zeros(rows, bool)
+        for key in keys:
+            new[1:] |= part[key][1:] != part[key][:-1]
+        starts = np.append(np.flatnonzero(new), rows)
+        begin = 0
+        for end in starts.tolist():
+            while end - begin >= most or (end - begin and (end < rows or final)):
+                stop = min(end, begin + most)
+                yield {c: x[begin:stop] for c, x in part.items()}
+                begin = stop
+        waiting = {c: x[begin:] for c, x in part.items()} if begin < rows else None
+
+    for batch in batches:
+        part = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in batch.schema.names}
+        yield from cut({c: np.concatenate([waiting[c], x]) for c, x in part.items()} if waiting else part, False)
+    if waiting:
+        yield from cut(waiting, True)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all rows, concatenated, and where each row starts (one more at the end)."""
     if column.null_count:
