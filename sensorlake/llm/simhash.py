@@ -194,6 +194,13 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, bu
     )
 
 
+def without_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, budget: int = MAX_DISTANCE) -> DataFrame:
+    """The documents, all columns unchanged, less those that another of their group stands for; null ids all stay."""
+    groups = near_duplicates(documents, shingle_words, budget)
+    gone = groups.filter("not kept and doc_id is not null").select(F.col("doc_id").alias("_id"))
+    return documents.join(gone.hint("shuffle_hash"), F.col("doc_id") == F.col("_id"), "left_anti")
+
+
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group the near-duplicates of the whole ``documents`` table."""
     use_utc(spark)
