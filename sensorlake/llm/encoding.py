@@ -25,8 +25,8 @@ from sensorlake.session import table_path, use_utc
 #: too rarely to pay, as encoding takes far longer than looking a chunk up.
 CUT_BITS = 0
 HASHED_BYTES = 8
-#: Chunks that a task remembers; it forgets all of them when there are more.
-REMEMBERED = 250_000
+#: New or reused chunks after which a task forgets those that it did not meet since the last time.
+REMEMBERED = 400_000
 
 
 class ChunkEncoder:
@@ -42,6 +42,7 @@ class ChunkEncoder:
         self.cut_bits = cut_bits
         self.glue = " " if self.tokenizer.decoder is None else ""
         self.chunks: dict[int, tuple[bytes, bytes]] = {}
+        self.older: dict[int, tuple[bytes, bytes]] = {}
         self.joins: dict[int, bool] = {}
 
     def whole(self, text: str) -> tuple[bytes, bytes]:
@@ -74,8 +75,12 @@ class ChunkEncoder:
         ends = np.append(cuts[1:], len(data))
         keys, first, which = np.unique(hashes.spans(cuts, ends), return_index=True, return_inverse=True)
         if len(self.chunks) > REMEMBERED:
-            self.chunks.clear()
-        known = [self.chunks.get(k) for k in keys.tolist()]
+            self.older, self.chunks = self.chunks, {}
+        digests = keys.tolist()
+        known = list(map(self.chunks.get, digests))
+        for i in [i for i, k in enumerate(known) if k is None]:
+            if (found := self.older.get(digests[i])) is not None:
+                known[i] = self.chunks[digests[i]] = found
         new = [i for i, k in enumerate(known) if k is None]
         spans = zip(cuts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)
         for i, k, result in zip(new, keys[new].tolist(), self._encoded([raw[a:b].decode() for a, b in spans]), strict=True):
