@@ -13,10 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.text import map_texts, per_row, text_bytes
+from sensorlake.llm.text import bounded_sample, map_texts, per_row, text_bytes
 from sensorlake.session import table_path, use_utc
 
 ORDER = 3
@@ -77,10 +77,9 @@ def train(documents: DataFrame, rows_per_language: int = TRAINING_ROWS_PER_LANGU
     Of each language the documents with the smallest hashes of their ids are
     taken, so reruns agree.
     """
-    labelled = documents.filter(~held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("_id"), "_id"))
-    chosen = labelled.select(F.col("doc_id").alias("_id"), F.col("lang").alias("language")).withColumn("_rank", rank)
-    chosen = chosen.filter(F.col("_rank") <= rows_per_language).drop("_rank")
+    labelled = documents.filter(~held_out() & F.col("lang").isNotNull())
+    labelled = labelled.select(F.col("doc_id").alias("_id"), F.col("lang").alias("language"))
+    chosen = bounded_sample(labelled, "language", "_id", rows_per_language).drop("rank")
     sample = documents.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("language", "text")
 
     def counted(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -12,10 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.text import RollingHash, map_texts, mixed, per_row, text_bytes, word_spans
+from sensorlake.llm.text import RollingHash, bounded_sample, map_texts, mixed, per_row, text_bytes, word_spans
 from sensorlake.session import table_path, use_utc
 
 SYMBOLS = "#*$%&|<>"
@@ -132,14 +132,9 @@ def train(documents: DataFrame, labels: DataFrame, rows_per_class: int = TRAININ
     Every fifth calibrates the probability and is not fitted on.  Without both
     classes every document counts as good.
     """
-    rank = Window.partitionBy("quality").orderBy("order", "doc_id")
-    chosen = (
-        labels.select("doc_id", F.col("quality").cast("int"), F.xxhash64("doc_id").alias("order"))
-        .filter("quality in (0, 1) and doc_id is not null")
-        .withColumn("rank", F.row_number().over(rank))
-        .filter(F.col("rank") <= rows_per_class)
-        .select(F.col("doc_id").alias("labelled_id"), "quality", "rank")
-    )
+    known = labels.select(F.col("doc_id").alias("labelled_id"), F.col("quality").cast("int"))
+    known = known.filter("quality in (0, 1) and labelled_id is not null")
+    chosen = bounded_sample(known, "quality", "labelled_id", rows_per_class)
     sample = documents.select("doc_id", "text").join(
         F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")
     ).select("labelled_id", "quality", "rank", "text")

@@ -11,7 +11,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from sensorlake.plans.outputs import write_parquet
 from sensorlake.session import ship_library
@@ -85,6 +86,19 @@ def key_runs(batches: Iterator[pa.RecordBatch], keys: list[str], most: int) -> I
         yield from cut(waiting, True)
 
 
+def bounded_sample(rows: DataFrame, group: str, key: str, most: int) -> DataFrame:
+    """Of each group the ``most`` rows with the smallest hashes of ``key``, with their ``rank`` from 1.
+
+    Reruns agree.  Hashes far above those are left out before rows of a group
+    meet, so a group of any size sends a bounded number to its task.
+    """
+    sizes = rows.groupBy(F.col(group).alias("_group")).agg(F.count("*").alias("_rows"))
+    share = F.pmod(F.xxhash64(key), F.lit(1 << 40)) / F.lit(1 << 40)
+    near = rows.join(sizes, F.col(group) == F.col("_group")).filter(share * F.col("_rows") <= 2 * most + 100)
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(share, key))
+    return near.withColumn("rank", rank).filter(F.col("rank") <= most).drop("_group", "_rows")
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all rows, concatenated, and where each row starts (one more at the end)."""
     if column.null_count:
