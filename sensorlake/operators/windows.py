@@ -8,7 +8,7 @@ the shuffle and a hot type costs one small buffer per window, not its rows.
 
 from __future__ import annotations
 
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import Decimal
 from typing import Callable, Iterator, Tuple
 
 import pyarrow as pa
@@ -24,18 +24,18 @@ from sensorlake.session import ship_library
 DEFAULT_WINDOW = "1 minute"
 SUMMARY_COLUMNS = ("window_start", "window_time", "type_name", "avg_temperature", "median_humidity")
 
-# Values are summed as exact decimals so that the mean does not depend on row
-# order or partitioning; a group holding a value too large for the decimal
-# falls back to the floating-point mean.
-_EXACT_SUM_TYPE = "decimal(18,6)"
+# Values below this are summed as exact decimals, so that the mean does not depend
+# on row order or partitioning; a group with a larger one has the floating-point mean.
+EXACT_BELOW = 1e18
 
 
 def exact_mean(c: str) -> Column:
-    """Mean of a double column, order-independent for values below 1e12 in magnitude."""
-    exact = F.col(c).try_cast(_EXACT_SUM_TYPE)
-    return F.when(
-        F.count(exact) == F.count(c), F.sum(exact).cast("double") / F.count(c)
-    ).otherwise(F.avg(c))
+    """Mean of a double column to ten decimals, in any row order while values stay below ``EXACT_BELOW``."""
+    # Values below 1e8 fit the decimal that Spark adds up as a long; the rare others take a wide one.
+    short = F.col(c).try_cast("decimal(18,10)")
+    wide = F.when(short.isNull(), F.col(c).try_cast("decimal(28,10)"))
+    total = sum((F.coalesce(F.sum(part).cast("double"), F.lit(0.0)) for part in (short, wide)), F.lit(0.0))
+    return F.when(F.max(F.abs(c)) < EXACT_BELOW, total / F.count(c)).otherwise(F.avg(c))
 
 
 def exact_median(c: str) -> Column:
@@ -54,6 +54,8 @@ def keyed_by_window(
     return enriched.select(
         F.window(time_col, window).alias("window"),
         type_key(name_col, fallback).alias("type_name"),
+        "type_id",
+        F.col(time_col).alias("event_time"),
         "temperature",
         "humidity",
     )
@@ -127,12 +129,6 @@ STANDARD_OUTPUT = T.StructType(
         T.StructField("median_humidity", T.DoubleType()),
     ]
 )
-_MICRO = Decimal("0.000001")
-
-
-def _exact_decimal(v: float) -> Decimal:
-    d = Decimal(repr(v))
-    return d if d.as_tuple().exponent >= -6 else d.quantize(_MICRO, rounding=ROUND_HALF_UP)
 
 
 def _median_from_counts(counts: dict[float, int]) -> float:
@@ -157,24 +153,29 @@ def standard_window_function(key: tuple, batches: Iterator[pa.RecordBatch]) -> I
     ``end``.  The readings stream in as record batches; the function keeps an
     exact decimal sum and a count per distinct humidity, so its memory follows
     the number of distinct humidity values, not the number of readings.  The
-    arithmetic matches ``summarize_windows``: the mean sums 6-decimal values
+    arithmetic matches ``summarize_windows``: the mean sums 10-decimal values
     exactly, the median averages the two middle values, and Python's ``round``
     rounds the binary value with exact ties to even.
     """
     window, name = key
     start = window["start"]
-    total = Decimal(0)
+    total, rough, largest = Decimal(0), 0.0, 0.0
     n = 0
     counts: dict[float, int] = {}
     for batch in batches:
-        temps = batch.column("temperature").to_pylist()
-        total += sum(_exact_decimal(v) for v in temps)
-        n += len(temps)
+        if batch.num_rows == 0:
+            continue
+        temperatures = batch.column("temperature")
+        n += batch.num_rows
+        rough += pc.sum(temperatures).as_py()
+        largest = max(largest, pc.max(pc.abs(temperatures)).as_py())
+        if largest < EXACT_BELOW:
+            total += pc.sum(temperatures.cast(pa.decimal128(38, 10))).as_py()
         for item in pc.value_counts(batch.column("humidity")).to_pylist():
             counts[item["values"]] = counts.get(item["values"], 0) + item["counts"]
     if n == 0:
         return
-    mean = float(total) / n
+    mean = (float(total) if largest < EXACT_BELOW else rough) / n
     median = _median_from_counts(counts)
     yield pa.RecordBatch.from_pydict(
         {
@@ -207,8 +208,8 @@ def apply_per_window(
 
     ``key`` is ``(window, type_name)`` where ``window`` maps ``start`` and ``end``
     to UTC datetimes; ``batches`` iterates over Arrow record batches holding the
-    group's ``temperature`` and ``humidity``, repeats included, in no promised
-    order.  ``func`` yields record batches of zero or more rows of ``schema``.
+    group's readings (``type_id``, ``event_time``, ``temperature``, ``humidity``),
+    repeats included, in no promised order.  ``func`` yields record batches of zero or more rows of ``schema``.
 
     Spark shuffles the rows by key and streams each group to one Python call
     in Arrow batches, so a function that folds the batches (as the standard
@@ -220,9 +221,5 @@ def apply_per_window(
     # Hash-partition on the group key with an explicit partition count: the
     # grouped call reuses this partitioning (one shuffle), and adaptive
     # execution does not fold a Python-heavy stage into a handful of tasks.
-    # The count follows the shuffle setting but stays within four tasks per
-    # core, since every task pays for a Python worker round trip.
-    cores = spark.sparkContext.defaultParallelism
-    partitions = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * cores))
-    keyed = keyed.repartition(partitions, "window", "type_name")
+    keyed = keyed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "window", "type_name")
     return keyed.groupBy("window", "type_name").applyInArrow(_call_with_plain_key(func), schema)

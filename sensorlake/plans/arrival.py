@@ -88,7 +88,7 @@ ARRIVAL_ORDER_SUMMARY_SQL = ARRIVAL_CTE + """
 SELECT m.window_start AS window_start,
        strftime(m.window_start, '%H:%M') AS window_time,
        coalesce(d.type_name, 'UNKNOWN') AS type_name,
-       CAST(printf('%.2f', CAST(sum(CAST(m.temperature AS DECIMAL(18, 6))) AS DOUBLE) / count(*)) AS DOUBLE) AS avg_temperature,
+       CAST(printf('%.2f', CAST(sum(CAST(m.temperature AS DECIMAL(28, 10))) AS DOUBLE) / count(*)) AS DOUBLE) AS avg_temperature,
        CAST(printf('%.2f', median(m.humidity)) AS DOUBLE) AS median_humidity
 FROM marked AS m
 LEFT JOIN device_types AS d ON m.type_id = d.id

@@ -13,7 +13,7 @@ summary AS (
     SELECT v.window_start AS window_start,
            strftime(v.window_start, '%H:%M') AS window_time,
            coalesce(d.type_name, 'UNKNOWN') AS type_name,
-           CAST(printf('%.2f', CAST(sum(CAST(v.temperature AS DECIMAL(18, 6))) AS DOUBLE) / count(*)) AS DOUBLE) AS avg_temperature,
+           CAST(printf('%.2f', CAST(sum(CAST(v.temperature AS DECIMAL(28, 10))) AS DOUBLE) / count(*)) AS DOUBLE) AS avg_temperature,
            CAST(printf('%.2f', median(v.humidity)) AS DOUBLE) AS median_humidity
     FROM valid AS v
     LEFT JOIN device_types AS d ON v.type_id = d.id

@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from sensorlake.schemas import SENSOR_MESSAGES
 from sensorlake.session import fresh_dir
 
+MESSAGE_KEY = StructType([SENSOR_MESSAGES["topic_partition"], SENSOR_MESSAGES["msg_offset"]])
+
 
 def write_parquet(df: DataFrame, spark: SparkSession, out_dir: str | None, name: str) -> DataFrame:
     """Write ``df`` as Parquet into a new folder and return the stored table.
@@ -27,21 +36,44 @@ def write_json(df: DataFrame, spark: SparkSession, out_dir: str | None, name: st
     return path
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` has committed (its ``_SUCCESS`` marker exists)."""
+def batch_folders(spark: SparkSession, root: str, batch: int | str = "*") -> dict[int, str]:
+    """The committed folder of each micro-batch written under ``root``, by batch id."""
     jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+    markers = jvm.org.apache.hadoop.fs.Path(f"{root}/batch={batch}/attempt=*/_SUCCESS")
+    found = markers.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(markers)
+    folders = [status.getPath().getParent() for status in found or []]
+    return {int(f.getParent().getName().removeprefix("batch=")): f.toString() for f in folders}
+
+
+def write_batch_once(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
+    """Write one micro-batch's rows under ``root``, once.
+
+    Each attempt writes a folder of its own, which counts when its write has
+    committed.  A batch replayed after a failure finds such a folder and writes
+    nothing, or finds none and writes all rows anew beside the interrupted
+    attempt, which readers skip.  Nothing is ever deleted.
+    """
+    if not batch_folders(df.sparkSession, root, batch_id):
+        df.write.format(fmt).save(f"{root}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}")
+
+
+def read_batches(spark: SparkSession, root: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """The rows of all committed micro-batches under ``root``, or of those with ids below ``before``."""
+    folders = [path for batch, path in batch_folders(spark, root).items() if before is None or batch < before]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def write_batch_once(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write one micro-batch's rows to its own folder, once.
+def new_messages(batch: DataFrame, batch_id: int, *roots: str) -> DataFrame:
+    """One row per (partition, offset) of a micro-batch, less those that earlier batches wrote under ``roots``.
 
-    A micro-batch replayed after a failure finds its folder committed and
-    writes nothing, so together with the query checkpoint every batch lands
-    exactly once; nothing is ever deleted.
+    However old a message is, it is new unless it was written.  Of the earlier
+    output, only the offsets that the batch spans in each topic partition are
+    read; file statistics skip the rest.
     """
-    spark = df.sparkSession
-    if committed(spark, path):
-        return
-    df.write.mode("append").format(fmt).save(path)
+    once = batch.dropDuplicates(MESSAGE_KEY.names)
+    spans = batch.groupBy("topic_partition").agg(F.min("msg_offset"), F.max("msg_offset")).collect()
+    for root in roots:
+        written = read_batches(batch.sparkSession, root, MESSAGE_KEY, before=batch_id)
+        spanned = [(F.col("topic_partition") == p) & F.col("msg_offset").between(low, high) for p, low, high in spans]
+        once = once.join(written.filter(reduce(or_, spanned, F.lit(False))), MESSAGE_KEY.names, "left_anti")
+    return once

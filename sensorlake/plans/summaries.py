@@ -100,7 +100,8 @@ def replay_topic_summary(
 # SQL form of the per-minute summary, over views named ``readings`` and ``device_types``.
 SUMMARY_SQL = """
 WITH enriched AS (
-    SELECT r.event_time, d.type_name, r.temperature, r.humidity
+    SELECT r.event_time, d.type_name, r.temperature, r.humidity,
+           try_cast(r.temperature AS DECIMAL(18,10)) AS short_temperature
     FROM readings AS r
     LEFT JOIN device_types AS d ON r.type_id = d.id
     WHERE r.event_time IS NOT NULL
@@ -110,8 +111,10 @@ WITH enriched AS (
 grouped AS (
     SELECT window(event_time, '1 minute') AS w,
            coalesce(type_name, 'UNKNOWN') AS type_name,
-           CASE WHEN count(try_cast(temperature AS DECIMAL(18,6))) = count(temperature)
-                THEN CAST(sum(try_cast(temperature AS DECIMAL(18,6))) AS DOUBLE) / count(temperature)
+           CASE WHEN max(abs(temperature)) < 1E18D
+                THEN (coalesce(CAST(sum(short_temperature) AS DOUBLE), 0D)
+                      + coalesce(CAST(sum(try_cast(temperature AS DECIMAL(28,10)))
+                                      FILTER (WHERE short_temperature IS NULL) AS DOUBLE), 0D)) / count(temperature)
                 ELSE avg(temperature) END AS mean_temperature,
            median(humidity) AS median_humidity
     FROM enriched

@@ -22,22 +22,31 @@ from pyspark.sql import types as T
 from sensorlake.functions import is_finite, parse_double_text, parse_int_text, parse_sql_timestamp
 
 READING_FIELDS = ("type_id", "event_time", "temperature", "humidity")
-_CORRUPT = "_corrupt_payload"
-RAW_PAYLOAD = T.StructType(
-    [T.StructField(f, T.StringType()) for f in READING_FIELDS] + [T.StructField(_CORRUPT, T.StringType())]
-)
-JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "true",
-}
+RAW_PAYLOAD = T.StructType([T.StructField(f, T.StringType()) for f in READING_FIELDS])
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 JSON_WHITESPACE = " \t\r\n"
 
 # Reasons a decoded reading cannot be aggregated, checked in this order.
 REJECT_REASONS = ("event_time", "temperature", "humidity")
 
 
+def one_json_object(text: Column, fields: T.StructType) -> Column:
+    """The fields of ``text`` when it is exactly one JSON object, else NULL.
+
+    Spark's parser ignores what follows the first value.  So the text is parsed
+    as the first of two array elements, the second of which holds a hash of the
+    text: that one is only found, and found second, when nothing else stands
+    before or after the object.
+    """
+    mark = F.xxhash64(text).cast("string")
+    framed = F.concat(F.lit("["), text, F.lit(',{"_end":"'), mark, F.lit('"}]'))
+    marked = T.StructType([*fields.fields, T.StructField("_end", T.StringType())])
+    parsed = F.from_json(framed, T.ArrayType(marked), JSON_OPTIONS)
+    trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
+    whole = trimmed.startswith("{") & trimmed.endswith("}") & (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))["_end"] == mark)
+    return F.when(whole, F.get(parsed, F.lit(0)))
+
+
 def decode_payload_columns(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``decoded`` (payload is one JSON object) and the four typed reading fields.
 
@@ -47,14 +56,9 @@ def decode_payload_columns(df: DataFrame, payload: str = "payload") -> DataFrame
     repartitioning of the input, instead of once in a pushed-down filter (in
     the scan's tasks) and again in the projection.
     """
-    text = F.col(payload)
-    trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
-    raw = F.from_json(text, RAW_PAYLOAD, JSON_OPTIONS)
-    framed = trimmed.startswith("{") & trimmed.endswith("}")
-    decoded = F.coalesce(raw.isNotNull() & raw[_CORRUPT].isNull() & framed, F.lit(False))
     parsed = (
-        df.withColumn("_raw", raw)
-        .withColumn("decoded", decoded)
+        df.withColumn("_raw", one_json_object(F.col(payload), RAW_PAYLOAD))
+        .withColumn("decoded", F.col("_raw").isNotNull())
         .withColumn("type_id", parse_int_text(F.col("_raw.type_id")))
         .withColumn("event_time", parse_sql_timestamp(F.col("_raw.event_time")))
         .withColumn("temperature", parse_double_text(F.col("_raw.temperature")))

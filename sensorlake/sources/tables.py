@@ -16,10 +16,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stored table read as a file stream, in table order, with its declared schema.
 
-    The folder may hold other tables, so only files named like the table are
-    picked up.  New files dropped into the folder arrive as new micro-batches.
+    The table may be one file or a folder of files; new files dropped into that
+    folder arrive as new micro-batches.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    # A file source takes a single file only through a pattern, here one that matches nothing else.
+    return reader.parquet(table_path(tables_dir, f"{{{name}}}"))

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from sensorlake.plans.outputs import batch_folders
 from sensorlake.schemas import AGGREGATE_RECORD
 from sensorlake.session import use_utc
+from sensorlake.sources.payloads import one_json_object
 
 
 def kafka_source_options(
@@ -102,17 +103,11 @@ def decode_aggregate_records(records: DataFrame, value: str = "value") -> DataFr
     Strings are kept exactly as written; a missing or null field gives NULL; a
     record that is not a JSON object gives no row.
     """
-    schema = T.StructType(list(AGGREGATE_RECORD.fields) + [T.StructField("_corrupt_record", T.StringType())])
-    trimmed = F.btrim(F.col(value), F.lit(" \t\r\n"))
-    parsed = F.from_json(F.col(value), schema, {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"})
-    return (
-        records.select(parsed.alias("r"), trimmed.alias("t"))
-        .filter(F.col("r").isNotNull() & F.col("r._corrupt_record").isNull() & F.col("t").startswith("{") & F.col("t").endswith("}"))
-        .select("r.window_time", "r.type_name", "r.avg_temperature", "r.median_humidity")
-    )
+    parsed = records.select(one_json_object(F.col(value), AGGREGATE_RECORD).alias("r")).filter(F.col("r").isNotNull())
+    return parsed.select("r.window_time", "r.type_name", "r.avg_temperature", "r.median_humidity")
 
 
 def read_aggregate_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read an aggregate output folder (JSON lines, earliest file first) back into columns."""
+    """Read an aggregate output folder (JSON lines; a stream's committed batches) back into columns."""
     use_utc(spark)
-    return decode_aggregate_records(spark.read.text(path))
+    return decode_aggregate_records(spark.read.text(list(batch_folders(spark, path).values()) or path))

@@ -2,19 +2,56 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQueryListener
+
+from sensorlake.streaming.runner import run_available
+from sensorlake.streaming.summary import summarize_message_stream
 
 
-def late_drop_counts(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """One row per micro-batch: input rows and rows dropped by the watermark.
+class LateDropLog(StreamingQueryListener):
+    """Keeps, for every micro-batch of the queries it hears of, input rows and rows dropped by the watermark.
 
     Spark's stateful operators count the rows they discard because their window
-    was already closed; this sums them over the query's stateful operators for
-    each batch in the query's progress history.
+    was already closed.  A query's own progress history holds only its newest
+    batches; a listener hears of all.
     """
-    rows = []
-    for progress in query.recentProgress:
+
+    def __init__(self):
+        self.batches: dict[tuple[str, int], tuple[int, int]] = {}
+        self.ended = threading.Event()
+
+    def onQueryStarted(self, event) -> None:
+        self.ended.clear()
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
         dropped = sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
-        rows.append((progress.batchId, progress.numInputRows, dropped))
-    return spark.createDataFrame(rows, "batch_id long, input_rows long, dropped_rows long")
+        batch = (str(progress.id), progress.batchId)
+        rows, before = self.batches.get(batch, (0, 0))
+        self.batches[batch] = (max(rows, progress.numInputRows), max(before, dropped))
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended.set()
+
+    def counts(self, spark: SparkSession, query_id: str) -> DataFrame:
+        """One row per micro-batch of a query that has ended."""
+        self.ended.wait(timeout=60)
+        rows = [(batch, *found) for (query, batch), found in sorted(self.batches.items()) if query == query_id]
+        return spark.createDataFrame(rows, "batch_id long, input_rows long, dropped_rows long")
+
+
+def run_summary(messages: DataFrame, dimension: DataFrame, base: str) -> str:
+    """Run the streaming summary over the messages available now, into folders under ``base``; the query's id.
+
+    A later call with the same
+    ``base`` goes on where this one stopped, with the same id.
+    """
+    summary = summarize_message_stream(messages, dimension).drop("value")
+    writer = summary.writeStream.outputMode("append").format("parquet").option("path", f"{base}/out")
+    return str(run_available(writer.option("checkpointLocation", f"{base}/checkpoint")).id)

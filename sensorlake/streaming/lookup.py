@@ -24,10 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators.enrich import lookup_type_names, with_processing_time
-from sensorlake.plans.outputs import write_batch_once
+from sensorlake.plans.outputs import batch_folders, new_messages, write_batch_once
 from sensorlake.schemas import DEVICE_TYPES
 from sensorlake.sources.payloads import READING_FIELDS, decode_payload_columns, valid_reading
-from sensorlake.streaming.landing import DEFAULT_DEDUP_HORIZON
 
 DEFAULT_TTL_SECONDS = 600.0
 ENRICHED_COLUMNS = (
@@ -66,19 +65,12 @@ def load_snapshot(spark: SparkSession, root: str, version: int) -> DataFrame:
     return spark.read.schema(DEVICE_TYPES).parquet(f"{root}/version={version}")
 
 
-def valid_message_readings(messages: DataFrame, dedup_horizon: str = DEFAULT_DEDUP_HORIZON) -> DataFrame:
-    """Valid readings decoded from a message stream, one per (partition, offset).
-
-    Re-delivered copies are dropped with state kept for ``dedup_horizon`` of
-    broker time (see ``sensorlake.streaming.landing``).
-    """
+def valid_message_readings(messages: DataFrame) -> DataFrame:
+    """Valid readings decoded from a message stream; ``lookup_writer`` drops copies of a message."""
     decoded = decode_payload_columns(messages.select("topic_partition", "msg_offset", "broker_time", "payload"))
-    valid = decoded.filter(F.col("decoded") & valid_reading()).select(
+    return decoded.filter(F.col("decoded") & valid_reading()).select(
         "topic_partition", "msg_offset", "broker_time", *READING_FIELDS
     )
-    return valid.withWatermark("broker_time", dedup_horizon).dropDuplicatesWithinWatermark(
-        ["topic_partition", "msg_offset"]
-    )
 
 
 class SnapshotCache:
@@ -113,9 +105,14 @@ def lookup_writer(readings: DataFrame, cache: SnapshotCache, out_dir: str, check
     """foreachBatch stage: enrich each micro-batch with the cache's snapshot and append it."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        version, dim = cache.current(batch)
-        enriched = with_processing_time(lookup_type_names(batch, dim)).withColumn("dimension_version", F.lit(version))
-        write_batch_once(enriched.select(*ENRICHED_COLUMNS), f"{out_dir}/batch={batch_id}")
+        batch = batch.persist()
+        try:
+            version, dim = cache.current(batch)
+            named = lookup_type_names(new_messages(batch, batch_id, out_dir), dim)
+            enriched = with_processing_time(named).withColumn("dimension_version", F.lit(version))
+            write_batch_once(enriched.select(*ENRICHED_COLUMNS), out_dir, batch_id)
+        finally:
+            batch.unpersist()
 
     return readings.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
 
@@ -127,4 +124,4 @@ def batch_broker_clock(batch: DataFrame) -> float:
 
 
 def read_enriched(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).select(*ENRICHED_COLUMNS)
+    return spark.read.parquet(*batch_folders(spark, out_dir).values()).select(*ENRICHED_COLUMNS)

@@ -8,6 +8,7 @@ from sensorlake.plans import dimension as dimension_jobs
 from sensorlake.plans import messages as message_jobs
 from sensorlake.plans import summaries as summary_jobs
 from sensorlake.plans.sql_files import load_sql
+from sensorlake.streaming.landing import read_quarantined
 from sensorlake.streaming import summary as stream_jobs
 from tests.oracle import assert_same_rows
 
@@ -60,5 +61,5 @@ def test_stream_quarantine_matches_rejects(spark, data_dir, tmp_path):
     tables = os.path.join(data_dir, "odd")
     base = str(tmp_path / "stream")
     stream_jobs.stream_window_summary(spark, tables, out_dir=base)
-    stored = spark.read.parquet(f"{base}/quarantine")
+    stored = read_quarantined(spark, f"{base}/quarantine")
     assert assert_same_rows(stored, tables, message_jobs.REJECTED_MESSAGES_SQL) > 0
