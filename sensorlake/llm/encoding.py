@@ -26,7 +26,9 @@ from sensorlake.session import table_path, use_utc
 CUT_BITS = 0
 HASHED_BYTES = 8
 #: New or reused chunks after which a task forgets those that it did not meet since the last time.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
+#: Chunks given to the tokenizer at once; its results take some hundred times their text.
+ENCODED_AT_ONCE = 4096
 
 
 class ChunkEncoder:
@@ -49,9 +51,12 @@ class ChunkEncoder:
         return self._encoded([text])[0]
 
     def _encoded(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
-        ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        decoded = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
-        return [(np.array(i, "<u4").tobytes(), d.encode()) for i, d in zip(ids, decoded, strict=True)]
+        found = []
+        for at in range(0, len(texts), ENCODED_AT_ONCE):
+            ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts[at : at + ENCODED_AT_ONCE], add_special_tokens=False)]
+            decoded = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+            found += [(np.array(i, "<u4").tobytes(), d.encode()) for i, d in zip(ids, decoded, strict=True)]
+        return found
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray, hashes: RollingHash) -> np.ndarray:
         starts = word_spans(data, offsets)[0]
@@ -108,6 +113,8 @@ class ChunkEncoder:
         for step in (-3, -2, -1, 0, 1):  # the bytes next to a join tell its kind
             kind = kind << np.uint64(8) | data[np.clip(cuts[join] + step, 0, len(data) - 1)].astype(np.uint64)
         kinds, first, which = np.unique(kind, return_index=True, return_inverse=True)
+        if len(self.joins) > REMEMBERED:
+            self.joins.clear()
         for k, i in zip(kinds.tolist(), join[first].tolist(), strict=True):
             if k not in self.joins:
                 self.joins[k] = self._joined_alike(raw[cuts[i - 1] : ends[i - 1]].decode(), raw[cuts[i] : ends[i]].decode())
