@@ -18,7 +18,9 @@ from sensorlake.plans.outputs import write_parquet
 from sensorlake.session import ship_library
 
 #: Text bytes handled at once in a task; temporary arrays take about 40 times as much.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+#: Bytes that Spark hands to a Python worker in one Arrow batch, long rows aside.  Both sides hold several batches.
+BATCH_BYTES = 4 << 20
 
 IN_WORD = np.ones(256, bool)
 IN_WORD[[9, 10, 11, 12, 13, 32]] = False
@@ -46,6 +48,7 @@ def map_texts(
 ) -> DataFrame:
     """Apply ``function`` to Arrow batches of ``docs`` that hold a bounded amount of text."""
     ship_library(docs.sparkSession)
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
