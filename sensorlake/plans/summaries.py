@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from sensorlake.operators.enrich import lookup_type_names
+from sensorlake.operators.enrich import lookup_type_names, type_key
 from sensorlake.operators.windows import (
     DEFAULT_WINDOW,
     SUMMARY_COLUMNS,
@@ -165,6 +166,25 @@ def approx_window_median(spark: SparkSession, tables_dir: str, accuracy: int = 1
     return approx_median_windows(enriched_archive(spark, tables_dir), accuracy=accuracy)
 
 
+def silent_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each type name fell silent and for how long: whole minutes between two readings.
+
+    Readings are reduced to distinct (name, minute) pairs before any name's
+    minutes meet, so a busy type costs no more than a quiet one.
+    """
+    use_utc(spark)
+    minute = F.window("event_time", DEFAULT_WINDOW)["start"].alias("minute")
+    minutes = enriched_archive(spark, tables_dir).select(type_key().alias("type_name"), minute).distinct()
+    silent_from = (F.col("minute") + F.expr("INTERVAL 1 MINUTE")).alias("silent_from")
+    next_minute = F.lead("minute").over(Window.partitionBy("type_name").orderBy("minute")).alias("silent_until")
+    length = F.timestamp_diff("MINUTE", F.col("silent_from"), F.col("silent_until")).alias("silent_minutes")
+    return (
+        minutes.select("type_name", silent_from, next_minute)
+        .filter("silent_until > silent_from")
+        .select("type_name", "silent_from", "silent_until", length)
+    )
+
+
 def enrich_lookup_left(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every archive row (invalid ones too) with its type name; NULL for misses."""
     readings = read_table(spark, tables_dir, "sensor_readings")

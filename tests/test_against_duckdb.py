@@ -26,6 +26,8 @@ CASES = {
     "shared names": (dimension_jobs.shared_type_names, lambda: load_sql("shared_type_names")),
     "violations": (dimension_jobs.dimension_constraint_report, lambda: load_sql("change_violations")),
     "upsert": (dimension_jobs.dimension_upsert, lambda: load_sql("dimension_after_changes")),
+    "name periods": (dimension_jobs.dimension_history, lambda: load_sql("dimension_history")),
+    "silent periods": (summary_jobs.silent_periods, lambda: load_sql("silent_periods")),
     "stream over topic": (stream_jobs.stream_window_summary, lambda: message_jobs.CLOSED_TOPIC_WINDOWS_SQL),
     "stream over archive": (stream_jobs.stream_readings_summary, lambda: load_sql("closed_archive_windows")),
 }
