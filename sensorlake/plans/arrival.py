@@ -6,9 +6,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.functions.scalars import round_two_decimals
 from sensorlake.operators.arrival import arrival_watermarks, final_watermark
-from sensorlake.operators.enrich import lookup_type_names
-from sensorlake.operators.windows import SUMMARY_COLUMNS, summarize_windows
+from sensorlake.operators.enrich import lookup_type_names, type_key
+from sensorlake.operators.windows import SUMMARY_COLUMNS, exact_mean, exact_median, summarize_windows
 from sensorlake.plans.messages import DECODED_MESSAGES_CTE
 from sensorlake.plans.outputs import write_parquet
 from sensorlake.session import use_utc
@@ -62,6 +63,43 @@ def arrival_order_summary(spark: SparkSession, tables_dir: str, delay_seconds: i
         readings.unpersist()
 
 
+def summary_corrections(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, delay_seconds: int = 5
+) -> DataFrame:
+    """What to put right in the summary that a live run published.
+
+    One row per minute and type name for which the run dropped late readings
+    or never closed the window, with the number of readings it missed, the
+    values it published (NULL if none) and those over all readings.  Both sets
+    of values come from one aggregation.
+    """
+    use_utc(spark)
+    readings = valid_readings_with_arrival(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        dim = read_table(spark, tables_dir, "device_types")
+        last_watermark = final_watermark(readings, delay_seconds).first()["final_watermark"]
+        closed = F.col("window_start") + F.expr("INTERVAL 60 SECONDS") <= F.lit(last_watermark)
+        marked = lookup_type_names(arrival_watermarks(readings, delay_seconds), dim).select(
+            "window_start",
+            type_key().alias("type_name"),
+            "temperature",
+            "humidity",
+            F.when(closed & ~F.col("late"), F.col("temperature")).alias("old_temperature"),
+            F.when(closed & ~F.col("late"), F.col("humidity")).alias("old_humidity"),
+        )
+        published = F.count("old_temperature")
+        groups = marked.groupBy("window_start", "type_name").agg(
+            (F.count(F.lit(1)) - published).alias("missed_readings"),
+            F.when(published > 0, round_two_decimals(exact_mean("old_temperature"))).alias("old_avg_temperature"),
+            F.when(published > 0, round_two_decimals(exact_median("old_humidity"))).alias("old_median_humidity"),
+            round_two_decimals(exact_mean("temperature")).alias("avg_temperature"),
+            round_two_decimals(exact_median("humidity")).alias("median_humidity"),
+        )
+        return write_parquet(groups.filter("missed_readings > 0"), spark, out_dir, "summary_corrections")
+    finally:
+        readings.unpersist()
+
+
 # DuckDB statements of the same outcomes: a running maximum over the whole
 # topic in arrival order, evaluated on one node.
 
@@ -96,3 +134,19 @@ WHERE NOT coalesce(m.window_start + INTERVAL 60 SECOND <= m.watermark, false)
   AND m.window_start + INTERVAL 60 SECOND <= (SELECT max(event_time) - INTERVAL 5 SECOND FROM valid)
 GROUP BY m.window_start, coalesce(d.type_name, 'UNKNOWN')
 """
+
+SUMMARY_CORRECTIONS_SQL = ARRIVAL_CTE + """
+, judged AS (
+    SELECT m.window_start, coalesce(d.type_name, 'UNKNOWN') AS type_name, m.temperature, m.humidity,
+           NOT coalesce(m.window_start + INTERVAL 60 SECOND <= m.watermark, false)
+           AND m.window_start + INTERVAL 60 SECOND <= (SELECT max(event_time) - INTERVAL 5 SECOND FROM valid) AS published
+    FROM marked AS m LEFT JOIN device_types AS d ON m.type_id = d.id
+)
+SELECT window_start, type_name, count(*) FILTER (NOT published) AS missed_readings,
+       CASE WHEN count(*) FILTER (published) > 0 THEN CAST(printf('%.2f',
+           CAST(sum(CAST(temperature AS DECIMAL(28, 10))) FILTER (published) AS DOUBLE) / count(*) FILTER (published)) AS DOUBLE) END,
+       CASE WHEN count(*) FILTER (published) > 0 THEN CAST(printf('%.2f', median(humidity) FILTER (published)) AS DOUBLE) END,
+       CAST(printf('%.2f', CAST(sum(CAST(temperature AS DECIMAL(28, 10))) AS DOUBLE) / count(*)) AS DOUBLE),
+       CAST(printf('%.2f', median(humidity)) AS DOUBLE)
+FROM judged GROUP BY window_start, type_name HAVING count(*) FILTER (NOT published) > 0
+"""

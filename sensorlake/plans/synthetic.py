@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.operators.encode import encode_keyed_readings
 from sensorlake.operators.synthetic import generate_readings, sample_device_types, sample_measurements
+from sensorlake.plans.outputs import write_parquet
+from sensorlake.plans.summaries import valid_archive_readings
 from sensorlake.session import fresh_dir, use_utc
 from sensorlake.sources.tables import read_table
 from sensorlake.sources.topic import publish_to_folder
@@ -59,3 +62,22 @@ def synthetic_event_feed(
     path = out_dir or fresh_dir(spark, "synthetic_feed")
     publish_to_folder(encode_keyed_readings(readings), path)
     return spark.read.parquet(path)
+
+
+def fit_device_profiles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Measure each known device type's profile in the reading archive and write the profile table.
+
+    Means and population standard deviations over the type's valid readings; a
+    deviation below 1e-6 is only rounding noise and counts as 0.  Types without
+    a valid reading get no profile.
+    """
+    use_utc(spark)
+    known = read_table(spark, tables_dir, "device_types").select(F.col("id").alias("type_id"))
+    measured = valid_archive_readings(spark, tables_dir).groupBy("type_id").agg(
+        F.avg("temperature").alias("temp_mean"),
+        F.stddev_pop("temperature").alias("temp_sd"),
+        F.avg("humidity").alias("hum_mean"),
+        F.stddev_pop("humidity").alias("hum_sd"),
+    )
+    steady = {c: F.when(F.col(c) < 1e-6, 0.0).otherwise(F.col(c)) for c in ("temp_sd", "hum_sd")}
+    return write_parquet(measured.join(known, "type_id", "left_semi").withColumns(steady), spark, out_dir, "device_profiles")

@@ -49,6 +49,7 @@ def test_arrival_jobs_match_running_maximum(spark, data_dir):
     late = assert_same_rows(arrival.late_row_audit(spark, tables), tables, arrival.LATE_ROWS_SQL)
     assert late > 0
     assert_same_rows(arrival.arrival_order_summary(spark, tables), tables, arrival.ARRIVAL_ORDER_SUMMARY_SQL)
+    assert assert_same_rows(arrival.summary_corrections(spark, tables), tables, arrival.SUMMARY_CORRECTIONS_SQL) > 0
 
 
 def test_replay_quarantine_matches_rejects(spark, data_dir, tmp_path):

@@ -81,3 +81,18 @@ def test_large_profile_tables_take_the_shuffle_path_with_the_same_rows(spark, da
     a = sample_device_types(spark, profiles, 3000, seed=5)
     b = sample_device_types(spark, profiles, 3000, seed=5, max_broadcast_rows=0)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_fitted_profiles_cover_known_types_only(spark, tmp_path):
+    import datetime as dt
+
+    from sensorlake.plans.synthetic import fit_device_profiles
+
+    t = dt.datetime(2026, 3, 2)
+    rows = [(1, t, 20.0, 40.0), (1, t, 24.0, 40.0), (2, t, 5.5, 0.0), (3, t, float("nan"), 1.0), (9, t, 1.0, 1.0), (None, t, 1.0, 1.0)]
+    schema = "type_id int, event_time timestamp, temperature double, humidity double"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "sensor_readings.parquet"))
+    types = spark.createDataFrame([(1, "A"), (2, "A"), (3, "B")], "id int, type_name string")
+    types.write.parquet(str(tmp_path / "device_types.parquet"))
+    got = sorted(map(tuple, fit_device_profiles(spark, str(tmp_path)).collect()))
+    assert got == [(1, 22.0, 2.0, 40.0, 0.0), (2, 5.5, 0.0, 0.0, 0.0)]
