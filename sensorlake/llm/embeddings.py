@@ -2,10 +2,11 @@
 
 A graph of each vector's nearest neighbours is refined through joins of
 neighbours' neighbours.  Its edges at or above the threshold connect groups.
-Where a group has more members than a neighbour list holds, the lists of its
-members are enlarged to the whole group, compared block by block, so that the
-links reported are complete and exact.  Recall is audited against a scan of all
-vectors, and the graph is refined until it suffices.
+A vector with more links than its list holds may hide links to other groups, so
+it gets a further list of neighbours outside its group, until no groups join any
+more.  Links are then counted among all members of a group, block by block.
+Recall is audited against a scan of all vectors, and the graph is refined until
+it suffices; if it never does, all vectors are compared.
 
 Only vectors with the same label and length are compared.  Equal vectors are
 one node with a weight.
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.components import connected_components
+from sensorlake.llm.components import connected_components, local_roots
 from sensorlake.llm.text import key_runs, stored
 from sensorlake.session import ship_library, table_path, use_utc
 
@@ -38,6 +39,7 @@ AUDITED = 1000
 TARGET_RECALL = 0.999
 
 _EDGES = "id long, other long, cosine double"
+_CELL_KEYS = ["root", "low", "high"]
 
 
 def _valid(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,10 +71,10 @@ def _edge_batch(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.Re
 
 
 def _nearest(part: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each member's nearest others of the part that beat its present list."""
+    """Each member's nearest others of the part, outside its own root, that beat its present list."""
     ids, unit = part["id"], _unit(part["vector"])
     cosines = unit @ unit.T
-    cosines[ids[:, None] == ids] = -2
+    cosines[part["root"][:, None] == part["root"]] = -2
     width = min(NEIGHBOURS, len(ids) - 1)
     best = np.argpartition(-cosines, width - 1, axis=1)[:, :width]
     found = np.take_along_axis(cosines, best, 1)
@@ -104,11 +106,14 @@ def _lists(edges: DataFrame) -> DataFrame:
     return edges.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= NEIGHBOURS)
 
 
-def first_graph(nodes: DataFrame) -> DataFrame:
-    """Neighbours within cells of random partitions: the signs of random projections, as many as give small cells."""
+def first_graph(nodes: DataFrame, turn: int = 0) -> DataFrame:
+    """Neighbours with another ``root`` within cells of random partitions, other ones each turn.
+
+    Cells are the signs of random projections, as many as give small cells.
+    """
     counts = nodes.groupBy("label", "size").agg(F.count("*").alias("members"))
     planes = F.greatest(F.lit(0), F.ceil(F.log2(F.col("members") / CELL))).cast("int")
-    rows = nodes.join(counts.withColumn("planes", planes), ["label", "size"]).select("id", "label", "size", "planes", "vector")
+    rows = nodes.join(counts.withColumn("planes", planes), ["label", "size"]).select("id", "root", "label", "size", "planes", "vector")
 
     def celled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,29 +122,54 @@ def first_graph(nodes: DataFrame) -> DataFrame:
                 rows = np.flatnonzero(sizes == size)
                 unit = _unit(batch.column("vector").take(pa.array(rows)).to_numpy(zero_copy_only=False))
                 for tree in range(TREES):
-                    normals = np.random.default_rng((tree, int(size))).standard_normal((unit.shape[1], 48))
+                    normals = np.random.default_rng((turn, tree, int(size))).standard_normal((unit.shape[1], 48))
                     signs = (unit @ normals > 0) & (np.arange(48) < planes[rows][:, None])
                     cell = signs @ (1 << np.arange(48))
-                    own = batch.take(pa.array(rows)).select(["id", "label", "size", "vector"])
+                    own = batch.take(pa.array(rows)).select(["id", "root", "label", "size", "vector"])
                     yield own.append_column("cell", pa.array(cell * TREES + tree)).append_column("worst", pa.array(np.full(len(rows), -1.5)))
 
-    cells = rows.mapInArrow(celled, "id long, label string, size int, vector binary, cell long, worst double")
+    cells = rows.mapInArrow(celled, "id long, root long, label string, size int, vector binary, cell long, worst double")
     return _lists(_compared(cells.withColumn("cell", F.xxhash64("label", "size", "cell")), ["cell"]))
 
 
-def descended(graph: DataFrame, nodes: DataFrame) -> DataFrame:
+def descended(graph: DataFrame, nodes: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """One round: all vectors on one vector's list, or that list it, are compared with each other.
 
     Of each such neighbourhood only pairs that improve a list are returned.
+    The edges of ``paths`` widen the neighbourhoods but are on no list.
     """
     both = graph.select(F.col("id").alias("centre"), F.col("other").alias("member"))
+    both = both if paths is None else both.union(paths.select("id", "other"))
     both = both.union(both.select("member", "centre")).distinct()
     worst = graph.filter(F.col("rank") == NEIGHBOURS).select(F.col("id").alias("of"), F.col("cosine").alias("worst"))
-    members = nodes.join(worst, F.col("id") == F.col("of"), "left").select("id", "vector", F.coalesce("worst", F.lit(-1.5)).alias("worst"))
-    rows = both.join(members, F.col("member") == F.col("id")).select("centre", "id", "vector", "worst")
+    members = nodes.join(worst, F.col("id") == F.col("of"), "left").select("id", "root", "vector", F.coalesce("worst", F.lit(-1.5)).alias("worst"))
+    rows = both.join(members, F.col("member") == F.col("id")).select("centre", "id", "root", "vector", "worst")
     return _lists(graph.select("id", "other", "cosine").union(_compared(rows, ["centre"])))
 
 
+def bridged(graph: DataFrame, nodes: DataFrame, groups: DataFrame, threshold: float, turn: int) -> DataFrame:
+    """Join groups whose links are hidden by full lists.
+
+    A link is on neither end's list only if both lists are full of nearer
+    links.  Such vectors look for their nearest neighbours outside their group,
+    again after each join, until none of them is linked.
+    """
+    full = graph.filter((F.col("rank") == NEIGHBOURS) & (F.col("cosine") >= threshold)).select("id")
+    full = stored(nodes.drop("root").join(full, "id", "left_semi"), "full_lists")
+    paths = graph.join(full.select("id"), "id", "left_semi").join(full.select(F.col("id").alias("other")), "other", "left_semi")
+    paths, search = stored(paths.select("id", "other"), "inner_neighbours"), 0
+    while not full.isEmpty():
+        search += 1
+        rows = full.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+        rows = stored(rows, "grouped_vectors")
+        outer = stored(first_graph(rows, turn << 16 | search), "outer_neighbours")
+        links = stored(descended(outer, rows, paths).filter(F.col("cosine") >= threshold).select("id", "other"), "bridges")
+        if links.isEmpty():
+            break
+        groups = connected_components(groups.select("node", "root").union(links))
+    return groups
+
+
 def audited_recall(nodes: DataFrame, groups: DataFrame, threshold: float) -> float:
     """Of ``AUDITED`` vectors, those whose links a scan of all vectors finds, the share that the graph grouped with all of them."""
     asked = nodes.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(AUDITED).select("id", "label", "size", "vector").toArrow()
@@ -169,36 +199,55 @@ def audited_recall(nodes: DataFrame, groups: DataFrame, threshold: float) -> flo
     return kept / total if total else 1.0
 
 
+def _block_pairs(groups: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Deal the members (member, root) of each group into blocks; every pair of blocks is one cell, sorted by ``_CELL_KEYS``."""
+    sizes = groups.groupBy(F.col("root").alias("of")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    rows = groups.join(sizes, F.col("root") == F.col("of")).drop("of")
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int"))
+    rows = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = rows.withColumn("low", F.least("own", "block")).withColumn("high", F.greatest("own", "block"))
+    rows = rows.join(nodes.select("id", "vector", "weight"), F.col("member") == F.col("id"))
+    return rows.select(*_CELL_KEYS, "own", "id", "vector", "weight").repartition(*_CELL_KEYS).sortWithinPartitions(*_CELL_KEYS)
+
+
+def _near(part: dict[str, np.ndarray], threshold: float) -> np.ndarray:
+    """Which members of a cell are linked; pairs within one block count only in that block's own cell."""
+    unit, own = _unit(part["vector"]), part["own"]
+    near = unit @ unit.T >= threshold
+    np.fill_diagonal(near, False)
+    if part["low"][0] != part["high"][0]:
+        near &= own[:, None] != own
+    return near
+
+
 def group_links(nodes: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
     """(id, links): for each member of a group the weight of all others linked to it.
 
-    A group is dealt into blocks, every pair of blocks is one cell, and each
-    cell returns one sum per member, so no pair leaves its task.
+    Each cell returns one sum per member, so no pair leaves its task.
     """
     groups = groups.select(F.col("node").alias("member"), "root")
     groups = groups.union(groups.select("root", "root").distinct())
-    sizes = groups.groupBy(F.col("root").alias("of")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    rows = groups.join(sizes, F.col("root") == F.col("of"))
-    rows = rows.withColumn("own", F.pmod(F.xxhash64("member"), F.col("blocks")).cast("int"))
-    rows = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.withColumn("low", F.least("own", "block")).withColumn("high", F.greatest("own", "block"))
-    rows = rows.join(nodes.select("id", "vector", "weight"), F.col("member") == F.col("id"))
-    keys = ["root", "low", "high"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = []
-        for part in key_runs(batches, keys, 1 << 30):
-            unit, own = _unit(part["vector"]), part["own"]
-            near = unit @ unit.T >= threshold
-            np.fill_diagonal(near, False)
-            if part["low"][0] != part["high"][0]:
-                near &= own[:, None] != own
-            found.append((part["id"], near @ part["weight"]))
+        found = [(part["id"], _near(part, threshold) @ part["weight"]) for part in key_runs(batches, _CELL_KEYS, 1 << 30)]
         columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 2
         yield pa.record_batch([pa.array(c.astype(np.int64)) for c in columns], ["id", "links"])
 
-    cells = rows.select(*keys, "own", "id", "vector", "weight").repartition(*keys).sortWithinPartitions(*keys)
-    return cells.mapInArrow(run, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
+    return _block_pairs(groups, nodes).mapInArrow(run, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
+
+
+def compared_groups(nodes: DataFrame, threshold: float) -> DataFrame:
+    """The groups that a comparison of all vectors gives; each cell returns one edge per member at most."""
+    first = nodes.groupBy("label", "size").agg(F.min("id").alias("first"))
+    alike = nodes.join(first, ["label", "size"]).select(F.col("id").alias("member"), F.col("first").alias("root"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in key_runs(batches, _CELL_KEYS, 1 << 30):
+            root = local_roots(len(part["id"]), *np.nonzero(_near(part, threshold)))
+            leaf = np.flatnonzero(root != np.arange(len(root)))
+            yield pa.record_batch([pa.array(part["id"][leaf]), pa.array(part["id"][root[leaf]])], ["id", "other"])
+
+    return connected_components(_block_pairs(alike, nodes).mapInArrow(run, "id long, other long"))
 
 
 def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -213,14 +262,18 @@ def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), F.col("label").cast("string"))
     valid = stored(rows.mapInArrow(_valid, "vec_id long, label string, vector binary"), "valid_vectors")
     nodes = valid.groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("weight"))
-    nodes = stored(nodes.withColumn("size", (F.octet_length("vector") / 8).cast("int")), "distinct_vectors")
+    nodes = nodes.withColumn("size", (F.octet_length("vector") / 8).cast("int")).withColumn("root", F.col("id"))
+    nodes = stored(nodes, "distinct_vectors")
 
     graph = stored(first_graph(nodes), "neighbours")
     for turn in range(1, MAX_ROUNDS + 1):
         graph = stored(descended(graph, nodes), "neighbours")
         groups = connected_components(graph.filter(F.col("cosine") >= threshold).select("id", "other"))
+        groups = bridged(graph, nodes, groups, threshold, turn)
         if turn >= MIN_ROUNDS and audited_recall(nodes, groups, threshold) >= TARGET_RECALL:
             break
+    else:
+        groups = compared_groups(nodes, threshold)
     links = group_links(nodes, groups, threshold)
     named = nodes.select("id", F.col("label").alias("_label"), F.col("vector").alias("_vector"), "weight")
     named = named.join(links, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left")

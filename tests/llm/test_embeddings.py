@@ -50,5 +50,32 @@ def test_links_equal_all_pairs(spark, monkeypatch, block):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
 
 
+def clusters_side_by_side():
+    """Made-up vectors: pairs of clusters with cosines of about 0.98 inside and 0.94 across, among many single ones."""
+    rng = np.random.default_rng(3)
+    rows = list(rng.standard_normal((1500, 48)))
+    for _ in range(6):
+        axes = np.linalg.qr(rng.standard_normal((48, 42)))[0].T
+        for side in (0, 1):
+            rows += [np.sqrt(0.94) * axes[0] + 0.2 * axes[1 + side] + np.sqrt(0.02) * axes[3 + 19 * side + k] for k in range(19)]
+    return [(i, v.tolist(), 1) for i, v in enumerate(rows)]
+
+
+def test_links_behind_full_lists_join_groups(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "compared_groups", None)
+    vectors = spark.createDataFrame(clusters_side_by_side(), "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: (r.component_id, r.n_links) for r in embeddings.near_duplicates(vectors).collect()}
+    assert found == {i: (i, 0) if i < 1500 else (1500 + (i - 1500) // 38 * 38, 37) for i in range(1500 + 6 * 38)}
+
+
+def test_all_vectors_are_compared_when_the_graph_never_suffices(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "MAX_ROUNDS", 1)
+    monkeypatch.setattr(embeddings, "audited_recall", lambda *_: 0.0)
+    monkeypatch.setattr(embeddings, "bridged", lambda graph, nodes, groups, threshold, turn: groups.limit(0))
+    vectors = spark.createDataFrame(clusters_side_by_side(), "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.component_id for r in embeddings.near_duplicates(vectors).collect()}
+    assert found == {i: i if i < 1500 else 1500 + (i - 1500) // 38 * 38 for i in range(1500 + 6 * 38)}
+
+
 def test_empty_table(spark):
     assert embeddings.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
