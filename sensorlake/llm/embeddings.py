@@ -33,6 +33,8 @@ TREES = 6
 CELL = 256
 #: Members that are compared with each other at once.
 BLOCK = 512
+#: Members that a part of a larger cell shares with the part before it.
+SHARED = 64
 MIN_ROUNDS, MAX_ROUNDS = 1, 8
 #: Vectors whose links a full scan finds for the audit, and the share of them that the graph must group with all their links.
 AUDITED = 1000
@@ -82,12 +84,20 @@ def _nearest(part: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.nd
     return ids[row], ids[best[row, column]], found[row, column]
 
 
-def _compared(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Edges between members of the same cell; cells beyond ``BLOCK`` members are taken in parts."""
+def _compared(rows: DataFrame, key: str, turn: int) -> DataFrame:
+    """Edges between members of the same cell.
+
+    Cells beyond ``BLOCK`` members are taken in parts that overlap.  Each cell
+    and turn has its own order, so members that are apart in one meet in others.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, held = [], 0
-        for part in key_runs(batches, keys, BLOCK):
+        found, held, before = [], 0, None
+        for part in key_runs(batches, [key], BLOCK):
+            own = part
+            if before is not None and before[key][0] == part[key][0]:
+                part = {c: np.concatenate([before[c][-SHARED:], x]) for c, x in part.items()}
+            before = own
             if len(part["id"]) > 1:
                 found.append(_nearest(part))
                 held += len(found[-1][0])
@@ -96,7 +106,7 @@ def _compared(rows: DataFrame, keys: list[str]) -> DataFrame:
                 found, held = [], 0
         yield _edge_batch(found)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, F.xxhash64("id")).mapInArrow(run, _EDGES)
+    return rows.repartition(key).sortWithinPartitions(key, F.xxhash64("id", key, F.lit(turn))).mapInArrow(run, _EDGES)
 
 
 def _lists(edges: DataFrame) -> DataFrame:
@@ -129,10 +139,10 @@ def first_graph(nodes: DataFrame, turn: int = 0) -> DataFrame:
                     yield own.append_column("cell", pa.array(cell * TREES + tree)).append_column("worst", pa.array(np.full(len(rows), -1.5)))
 
     cells = rows.mapInArrow(celled, "id long, root long, label string, size int, vector binary, cell long, worst double")
-    return _lists(_compared(cells.withColumn("cell", F.xxhash64("label", "size", "cell")), ["cell"]))
+    return _lists(_compared(cells.withColumn("cell", F.xxhash64("label", "size", "cell")), "cell", turn))
 
 
-def descended(graph: DataFrame, nodes: DataFrame, paths: DataFrame | None = None) -> DataFrame:
+def descended(graph: DataFrame, nodes: DataFrame, turn: int, paths: DataFrame | None = None) -> DataFrame:
     """One round: all vectors on one vector's list, or that list it, are compared with each other.
 
     Of each such neighbourhood only pairs that improve a list are returned.
@@ -144,7 +154,7 @@ def descended(graph: DataFrame, nodes: DataFrame, paths: DataFrame | None = None
     worst = graph.filter(F.col("rank") == NEIGHBOURS).select(F.col("id").alias("of"), F.col("cosine").alias("worst"))
     members = nodes.join(worst, F.col("id") == F.col("of"), "left").select("id", "root", "vector", F.coalesce("worst", F.lit(-1.5)).alias("worst"))
     rows = both.join(members, F.col("member") == F.col("id")).select("centre", "id", "root", "vector", "worst")
-    return _lists(graph.select("id", "other", "cosine").union(_compared(rows, ["centre"])))
+    return _lists(graph.select("id", "other", "cosine").union(_compared(rows, "centre", turn)))
 
 
 def bridged(graph: DataFrame, nodes: DataFrame, groups: DataFrame, threshold: float, turn: int) -> DataFrame:
@@ -160,10 +170,11 @@ def bridged(graph: DataFrame, nodes: DataFrame, groups: DataFrame, threshold: fl
     paths, search = stored(paths.select("id", "other"), "inner_neighbours"), 0
     while not full.isEmpty():
         search += 1
+        salt = turn << 16 | search
         rows = full.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
         rows = stored(rows, "grouped_vectors")
-        outer = stored(first_graph(rows, turn << 16 | search), "outer_neighbours")
-        links = stored(descended(outer, rows, paths).filter(F.col("cosine") >= threshold).select("id", "other"), "bridges")
+        outer = stored(first_graph(rows, salt), "outer_neighbours")
+        links = stored(descended(outer, rows, salt, paths).filter(F.col("cosine") >= threshold).select("id", "other"), "bridges")
         if links.isEmpty():
             break
         groups = connected_components(groups.select("node", "root").union(links))
@@ -267,7 +278,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
     graph = stored(first_graph(nodes), "neighbours")
     for turn in range(1, MAX_ROUNDS + 1):
-        graph = stored(descended(graph, nodes), "neighbours")
+        graph = stored(descended(graph, nodes, turn), "neighbours")
         groups = connected_components(graph.filter(F.col("cosine") >= threshold).select("id", "other"))
         groups = bridged(graph, nodes, groups, threshold, turn)
         if turn >= MIN_ROUNDS and audited_recall(nodes, groups, threshold) >= TARGET_RECALL:

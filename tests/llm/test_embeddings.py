@@ -68,6 +68,17 @@ def test_links_behind_full_lists_join_groups(spark, monkeypatch):
     assert found == {i: (i, 0) if i < 1500 else (1500 + (i - 1500) // 38 * 38, 37) for i in range(1500 + 6 * 38)}
 
 
+def test_parts_of_one_tight_cluster_are_connected(spark):
+    """Copies of one made-up vector with rounding noise, which no plane divides."""
+    rng = np.random.default_rng(8)
+    noisy = rng.standard_normal(16) + 1e-9 * rng.standard_normal((3000, 16))
+    rows = [(i, i, "a", 16, v.tobytes()) for i, v in enumerate(noisy)]
+    nodes = spark.createDataFrame(rows, "id long, root long, label string, size int, vector binary")
+    groups = embeddings.connected_components(embeddings.first_graph(nodes).select("id", "other"))
+    assert {r.root for r in groups.collect()} == {0}
+    assert groups.count() == 2999
+
+
 def test_all_vectors_are_compared_when_the_graph_never_suffices(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "MAX_ROUNDS", 1)
     monkeypatch.setattr(embeddings, "audited_recall", lambda *_: 0.0)
