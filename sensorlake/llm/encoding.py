@@ -5,7 +5,8 @@ bits clear, so equal passages are cut alike in all documents.  A task encodes
 every distinct chunk once.  Tokens at the join of two chunks may differ from
 those of the joined text, so each kind of join is encoded whole once; where it
 disagrees, a growing stretch around the join is encoded again until its outer
-chunks come out as before.
+chunks come out as before.  So is every join inside a run of white space, as
+its tokens depend on the whole run.
 """
 
 from __future__ import annotations
@@ -91,7 +92,7 @@ class ChunkEncoder:
         for i, k, result in zip(new, keys[new].tolist(), self._encoded([raw[a:b].decode() for a, b in spans]), strict=True):
             known[i] = self.chunks[k] = result
         rows = np.searchsorted(cuts, offsets)
-        repaired = self._repaired(data, raw, cuts, ends, rows)
+        repaired = self._repaired(data, raw, cuts, ends, rows, hashes)
 
         ids, texts = [k[0] for k in known], [k[1] for k in known]
         filled = np.fromiter(map(len, ids), np.int64, len(ids)) > 0
@@ -104,20 +105,26 @@ class ChunkEncoder:
             result.append(repaired.get(row) or (b"".join([ids[i] for i in own]), glue.join([texts[i] for i in own])))
         return result
 
-    def _repaired(self, data: np.ndarray, raw: bytes, cuts: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> dict[int, tuple[bytes, bytes]]:
+    def _repaired(self, data: np.ndarray, raw: bytes, cuts: np.ndarray, ends: np.ndarray, rows: np.ndarray,
+                  hashes: RollingHash) -> dict[int, tuple[bytes, bytes]]:
         """Encodings of the rows with a join that changes tokens."""
         join = np.ones(len(cuts), bool)
         join[rows[:-1][rows[:-1] < len(cuts)]] = False
         join = np.flatnonzero(join)
-        kind = np.zeros(len(join), np.uint64)
-        for step in (-3, -2, -1, 0, 1):  # the bytes next to a join tell its kind
-            kind = kind << np.uint64(8) | data[np.clip(cuts[join] + step, 0, len(data) - 1)].astype(np.uint64)
+        # The characters next to a join tell its kind: those of the three bytes before it, the blank and the one after.
+        low, high = np.maximum(cuts[join] - 3, 0), cuts[join] + 2
+        inner = np.append((data & 0xC0) == 0x80, False)
+        for _ in range(3):
+            low, high = low - inner[low], high + inner[high]
+        kind = hashes.spans(low, high)
         kinds, first, which = np.unique(kind, return_index=True, return_inverse=True)
         if len(self.joins) > REMEMBERED:
             self.joins.clear()
         for k, i in zip(kinds.tolist(), join[first].tolist(), strict=True):
             if k not in self.joins:
-                self.joins[k] = self._joined_alike(raw[cuts[i - 1] : ends[i - 1]].decode(), raw[cuts[i] : ends[i]].decode())
+                left, right = raw[cuts[i - 1] : ends[i - 1]].decode(), raw[cuts[i] : ends[i]].decode()
+                within_space = left[-1].isspace() and right[1].isspace()
+                self.joins[k] = not within_space and self._joined_alike(left, right)
         apart = join[~np.array([self.joins[k] for k in kinds.tolist()], bool)[which]] if len(kinds) else join
         found = {}
         for row in np.unique(np.searchsorted(rows, apart, side="right") - 1).tolist():

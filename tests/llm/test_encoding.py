@@ -4,9 +4,11 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sensorlake.llm import encoding
+from sensorlake.llm.text import text_bytes
 
 ODD = [None, "", " ", "\n\n a", "a  b  c  d", "tab\t\tend \n", "don't  '  's I'll", "x<|endoftext|>y <|endoftext|> z",
        "ÀÉ é ΑΣ ß", "  lead", "trail  ", "\r\nline\r\n\r\n  two", "日本語 テキスト", "a" * 3000, "1234 5,6 ...!!", "🙂 🙂🙂",
@@ -33,6 +35,15 @@ def test_same_tokens_as_the_whole_text(spark, name, cut_bits):
         assert found[i] == (len(ids), *digests), repr(text)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_joins_before_wide_blanks_do_not_depend_on_earlier_texts(name):
+    source = encoding.read_tokenizer(name)
+    texts = [f"end.{breaks}{mark}so" for breaks in ("\n", "\n\n", "\n\n\n\n\n", " \n \n") for mark in "«\u00a0「\u3000\u2003—"]
+    for ordered in (texts, texts[::-1]):
+        encoder = encoding.ChunkEncoder(source)
+        assert encoder.encode(*text_bytes(pa.array(ordered))) == [encoder.whole(t) for t in ordered]
+
+
 def test_stretches_grow_until_joins_agree():
     encoder = encoding.ChunkEncoder(encoding.read_tokenizer("byte_bpe_50k.json"))
     for text in ("internationalisation of words", "aaaa    bbbb", "don't stop"):
