@@ -129,11 +129,14 @@ def train(documents: DataFrame, labels: DataFrame, rows_per_class: int = TRAININ
     """Fit the classifier on at most ``rows_per_class`` labelled documents of either quality.
 
     The rows are those with the smallest hashes of their ids, so reruns agree.
-    Every fifth calibrates the probability and is not fitted on.  Without both
-    classes every document counts as good.
+    Every fifth calibrates the probability and is not fitted on; there a class
+    weighs as much as it does among all labels, so that the probability means
+    the same however many there are.  Without both classes every document
+    counts as good.
     """
     known = labels.select(F.col("doc_id").alias("labelled_id"), F.col("quality").cast("int"))
     known = known.filter("quality in (0, 1) and labelled_id is not null")
+    totals = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
     chosen = bounded_sample(known, "quality", "labelled_id", rows_per_class)
     sample = documents.select("doc_id", "text").join(
         F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")
@@ -158,15 +161,19 @@ def train(documents: DataFrame, labels: DataFrame, rows_per_class: int = TRAININ
     if len(set(target)) < 2:
         return QualityModel(np.zeros(2 * BUCKETS), 0.0, 30.0)
     held_out = rows["rank"].to_numpy() % 5 == 0
+    stands_for = np.array([max(1.0, totals.get(quality, 0) / rows_per_class) for quality in (0, 1)])[target.astype(int)]
     buckets, shares = rows["buckets"].combine_chunks(), rows["shares"].combine_chunks()
     sizes = np.diff(buckets.offsets.to_numpy())
     return _fitted(np.repeat(np.arange(len(sizes)), sizes), buckets.values.to_numpy(), shares.values.to_numpy(),
-                   target, held_out)
+                   target, held_out, stands_for)
 
 
 def _fitted(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, target: np.ndarray,
-            held_out: np.ndarray, steps: int = 60) -> QualityModel:
-    """Logistic regression with a step size per weight, then a calibration line on the held-out rows."""
+            held_out: np.ndarray, stands_for: np.ndarray, steps: int = 60) -> QualityModel:
+    """Logistic regression with a step size per weight, then a calibration line on the held-out rows.
+
+    ``stands_for``: how many labelled documents each row represents.
+    """
     balance = np.where(target > 0, 0.5 / max(target.sum(), 1), 0.5 / max((1 - target).sum(), 1)) * ~held_out
     balance /= balance.sum()
     weights, seen, bias = np.zeros(2 * BUCKETS), np.full(2 * BUCKETS, 1e-12), 0.0
@@ -179,21 +186,22 @@ def _fitted(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, target: n
         bias -= 2.0 * error.sum()
     score = np.bincount(rows, values * weights[columns], len(target))
     fold = held_out if len(set(target[held_out])) == 2 else ~held_out
-    a, b = _calibrated(score[fold], target[fold])
+    a, b = _calibrated(score[fold], target[fold], stands_for[fold])
     return QualityModel(weights, a, b)
 
 
-def _calibrated(score: np.ndarray, target: np.ndarray) -> tuple[float, float]:
+def _calibrated(score: np.ndarray, target: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
     """Slope and intercept of the probability's log-odds, by Newton steps on smoothed targets."""
     good, bad = target.sum(), (1 - target).sum()
     aim = np.where(target > 0, (good + 1) / (good + 2), 1 / (bad + 2))
+    weight = weight / weight.mean()
     centre, scale = score.mean(), score.std() or 1.0
     x = np.stack([(score - centre) / scale, np.ones_like(score)], 1)
     line = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ line, -30, 30)))
-        curve = x.T @ (x * (p * (1 - p))[:, None]) + 1e-3 * np.eye(2)
-        line -= np.clip(np.linalg.solve(curve, x.T @ (p - aim) + 1e-3 * line), -2, 2)
+        curve = x.T @ (x * (weight * p * (1 - p))[:, None]) + 1e-3 * np.eye(2)
+        line -= np.clip(np.linalg.solve(curve, x.T @ (weight * (p - aim)) + 1e-3 * line), -2, 2)
     return line[0] / scale, line[1] - line[0] * centre / scale
 
 

@@ -55,6 +55,18 @@ def test_measures_and_verdicts(spark):
     assert kept == {i for i, r in found.items() if r.kept}
 
 
+def test_probability_follows_the_shares_of_all_labels(spark):
+    """Made-up texts that say nothing about their quality: each is good as often as labels are."""
+    rng = random.Random(9)
+    texts = [(i, " ".join(rng.choice("abcdefgh") + rng.choice("klmnop") for _ in range(60))) for i in range(2000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 > 0)) for i in range(1500)], "doc_id long, quality int")
+    unseen = docs.filter("doc_id >= 1500")
+    for most in (100, 1500):
+        found = [r.good_probability for r in quality.verdicts(unseen, quality.train(docs, labels, most)).collect()]
+        assert 0.8 < sum(found) / len(found) < 0.97, most
+
+
 def test_without_labels_only_the_counts_decide(spark):
     docs = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(60))), (2, "short")], "doc_id long, text string")
     model = quality.train(docs, spark.createDataFrame([], "doc_id long, quality int"))
