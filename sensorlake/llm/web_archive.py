@@ -33,11 +33,15 @@ _CAPTURES = ("url_key string, captured_at string, page_id long, payload_bytes lo
 _NAMES = [c.split()[0] for c in _CAPTURES.split(", ")]
 
 
+def _sha1(payload: bytes | memoryview) -> str:
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
 def _digested(batch: pa.RecordBatch) -> pa.RecordBatch:
     data, offsets = text_bytes(batch.column("html"))
     raw, at = memoryview(data.tobytes()), offsets.tolist()
     payloads = [raw[a:b] for a, b in zip(at, at[1:], strict=False)]
-    digests = [base64.b32encode(hashlib.sha1(p).digest()).decode() for p in payloads]
+    digests = [_sha1(p) for p in payloads]
     targets = [None if u is None else quote(u, safe="!#$%&'()*+,/:;=?@[]~") for u in batch.column("url").to_pylist()]
     columns = [pa.array(targets, pa.string()), pa.array(list(map(len, payloads)), pa.int64()), pa.array(digests, pa.string())]
     return pa.record_batch([*(batch.column(c) for c in ("page_id", "html", "captured_at")), *columns],
@@ -114,7 +118,11 @@ def url_key(url: str | None) -> str:
 
 
 def read_captures(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of all archives in a folder; each archive's rows come as one run, sorted by URL key and time."""
+    """One row per record of all archives in a folder; each archive's rows come as one run, sorted by URL key and time.
+
+    Size and digest of a response are those of the payload read, and an error
+    is raised if its headers differ.  A revisit has no payload, only headers.
+    """
     ship_library(spark)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,10 +130,13 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
             for name, content in zip(batch.column("path"), batch.column("content"), strict=True):
                 found = []
                 for headers, block in records(content.as_py()):
-                    http = dict(x.split(": ", 1) for x in block.split(b"\r\n\r\n", 1)[0].decode().split("\r\n")[1:])
+                    head, _, payload = block.partition(b"\r\n\r\n")
+                    http = dict(x.split(": ", 1) for x in head.decode().split("\r\n")[1:])
+                    size, digest = int(http["Content-Length"]), headers["WARC-Payload-Digest"].removeprefix("sha1:")
+                    if headers["WARC-Type"] == "response" and (size, digest) != (len(payload), _sha1(payload)):
+                        raise ValueError(f"the payload of record {headers.get('WARC-Record-ID')} differs from its headers")
                     found.append((url_key(headers.get("WARC-Target-URI")), headers["WARC-Date"], _page_of(headers.get("WARC-Record-ID")),
-                                  int(http["Content-Length"]), headers["WARC-Payload-Digest"].removeprefix("sha1:"),
-                                  headers["WARC-Type"], _page_of(headers.get("WARC-Refers-To")), name.as_py()))
+                                  size, digest, headers["WARC-Type"], _page_of(headers.get("WARC-Refers-To")), name.as_py()))
                 found.sort(key=capture_order)
                 yield _batch(found)
 

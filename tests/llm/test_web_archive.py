@@ -1,6 +1,7 @@
 """Archives round trip, and the merged index is in order."""
 
 import base64
+import gzip
 import hashlib
 import random
 
@@ -33,6 +34,18 @@ def test_archives_read_back(spark, tmp_path, least):
         assert (r.record_type, r.refers_to) == (("revisit", last) if revisit else ("response", None))
 
 
+@pytest.mark.parametrize("damaged", [b"<p>b</p>", b"<p>a</p"])
+def test_damaged_payloads_are_refused(spark, tmp_path, damaged):
+    """The page and its damage are made up for the test."""
+    web_archive.write_archives(spark.createDataFrame([(1, "http://a.example/", "<p>a</p>")], "page_id long, url string, html string"), f"{tmp_path}/whole")
+    (archive,) = (tmp_path / "whole").glob("*.gz")
+    content = gzip.decompress(archive.read_bytes())
+    (tmp_path / "damaged").mkdir()
+    (tmp_path / "damaged" / "part.gz").write_bytes(gzip.compress(content.replace(b"<p>a</p>", damaged)))
+    with pytest.raises(Exception, match="payload of record .* differs from its headers"):
+        web_archive.read_captures(spark, f"{tmp_path}/damaged").collect()
+
+
 def test_empty_table(spark, tmp_path):
     web_archive.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{tmp_path}/none")
     assert web_archive.capture_histories(web_archive.read_captures(spark, f"{tmp_path}/none")).count() == 0
