@@ -115,9 +115,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and the index of each row's first word (one more at the end)."""
-    inside = IN_WORD[data]
+def word_spans(
+    data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = IN_WORD
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the index of each row's first word (one more at the end).
+
+    ``in_word`` tells for each byte value whether it belongs to words.
+    """
+    inside = in_word[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
@@ -128,6 +133,15 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets)
 
 
+def word_array(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = IN_WORD) -> tuple[pa.Array, np.ndarray]:
+    """All words as an array of bytes, and the index of each row's first word (one more at the end)."""
+    starts, ends, first = word_spans(data, offsets, in_word)
+    bounds = np.zeros(len(starts) + 1, np.int64)
+    np.cumsum(ends - starts, out=bounds[1:])
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data[in_word[data]])]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), buffers), first
+
+
 def per_row(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of ``values`` between consecutive offsets; 0 for empty rows."""
     total = np.zeros(len(values) + 1, np.float64 if values.dtype.kind == "f" else np.int64)
