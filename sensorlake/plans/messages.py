@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorlake.plans.sql_files import load_sql
 from sensorlake.session import use_utc
 from sensorlake.sources.payloads import (
     READING_FIELDS,
@@ -128,3 +129,28 @@ WHERE s.window_start + INTERVAL 60 SECOND <= (
     SELECT max(event_time) - INTERVAL 5 SECOND FROM ({VALID_MESSAGES_SQL}) AS v
 )
 """
+
+# The same, each reading under the name that its type had at the message's broker time.
+LIVE_NAMES_WINDOWS_SQL = f"""
+WITH periods AS ({load_sql("dimension_history")}),
+valid AS ({DECODED_MESSAGES_CTE}
+    SELECT type_id, timezone('UTC', broker_time) AS broker_time, event_time, temperature, humidity
+    FROM outcome WHERE decoded AND reason IS NULL
+)
+SELECT date_trunc('minute', event_time) AS window_start,
+       strftime(date_trunc('minute', event_time), '%H:%M') AS window_time,
+       coalesce(p.type_name, 'UNKNOWN') AS type_name,
+       CAST(printf('%.2f', CAST(sum(CAST(v.temperature AS DECIMAL(28, 10))) AS DOUBLE) / count(*)) AS DOUBLE) AS avg_temperature,
+       CAST(printf('%.2f', median(v.humidity)) AS DOUBLE) AS median_humidity
+FROM valid AS v
+LEFT JOIN periods AS p ON v.type_id = p.id
+     AND (p.valid_from IS NULL OR p.valid_from <= v.broker_time) AND (p.valid_to IS NULL OR v.broker_time < p.valid_to)
+WHERE date_trunc('minute', event_time) + INTERVAL 60 SECOND <= (SELECT max(event_time) - INTERVAL 5 SECOND FROM valid)
+GROUP BY 1, 2, 3
+"""
+
+# Quarantined messages per reason when the whole topic arrives as one micro-batch.
+QUARANTINE_COUNTS_SQL = DECODED_MESSAGES_CTE + """
+SELECT 0 AS batch_id, coalesce(reason, 'unparsable') AS reason, count(*) AS n_messages
+FROM outcome WHERE NOT decoded OR reason IS NOT NULL GROUP BY ALL
+"""

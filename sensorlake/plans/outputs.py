@@ -3,11 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorlake.schemas import SENSOR_MESSAGES
@@ -61,19 +58,3 @@ def read_batches(spark: SparkSession, root: str, schema: StructType, before: int
     """The rows of all committed micro-batches under ``root``, or of those with ids below ``before``."""
     folders = [path for batch, path in batch_folders(spark, root).items() if before is None or batch < before]
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
-
-
-def new_messages(batch: DataFrame, batch_id: int, *roots: str) -> DataFrame:
-    """One row per (partition, offset) of a micro-batch, less those that earlier batches wrote under ``roots``.
-
-    However old a message is, it is new unless it was written.  Of the earlier
-    output, only the offsets that the batch spans in each topic partition are
-    read; file statistics skip the rest.
-    """
-    once = batch.dropDuplicates(MESSAGE_KEY.names)
-    spans = batch.groupBy("topic_partition").agg(F.min("msg_offset"), F.max("msg_offset")).collect()
-    for root in roots:
-        written = read_batches(batch.sparkSession, root, MESSAGE_KEY, before=batch_id)
-        spanned = [(F.col("topic_partition") == p) & F.col("msg_offset").between(low, high) for p, low, high in spans]
-        once = once.join(written.filter(reduce(or_, spanned, F.lit(False))), MESSAGE_KEY.names, "left_anti")
-    return once

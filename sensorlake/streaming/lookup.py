@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators.enrich import lookup_type_names, with_processing_time
-from sensorlake.plans.outputs import batch_folders, new_messages, write_batch_once
+from sensorlake.plans.outputs import batch_folders
 from sensorlake.schemas import DEVICE_TYPES
 from sensorlake.sources.payloads import READING_FIELDS, decode_payload_columns, valid_reading
+from sensorlake.streaming.written import write_new_messages
 
 DEFAULT_TTL_SECONDS = 600.0
 ENRICHED_COLUMNS = (
@@ -108,9 +109,12 @@ def lookup_writer(readings: DataFrame, cache: SnapshotCache, out_dir: str, check
         batch = batch.persist()
         try:
             version, dim = cache.current(batch)
-            named = lookup_type_names(new_messages(batch, batch_id, out_dir), dim)
-            enriched = with_processing_time(named).withColumn("dimension_version", F.lit(version))
-            write_batch_once(enriched.select(*ENRICHED_COLUMNS), out_dir, batch_id)
+
+            def enriched(new: DataFrame) -> DataFrame:
+                named = with_processing_time(lookup_type_names(new, dim))
+                return named.withColumn("dimension_version", F.lit(version)).select(*ENRICHED_COLUMNS)
+
+            write_new_messages(batch, batch_id, out_dir, enriched)
         finally:
             batch.unpersist()
 
