@@ -6,140 +6,65 @@ seen so far minus the delay, and drops a reading whose window has already
 ended at or before that watermark.  This module reproduces that outcome for a
 whole stored topic without replaying it row by row.
 
-The running maximum over arrival order is a prefix maximum.  It is computed
-over a hierarchy of arrival keys, each level refining the previous one:
-
-====================  ===============================  ==========================
-level                 groups (prefix taken within)      group size bounded by
-====================  ===============================  ==========================
-arrival minute        all minutes                      minutes in the topic
-arrival second        seconds of one minute            60
-exact broker time     broker times of one second       distinct times per second
-topic partition       partitions at one broker time    number of topic partitions
-message               offsets of one partition at one  one broker write batch
-                      broker time
-====================  ===============================  ==========================
-
-For every level, the largest event time per key is aggregated, and a running
-maximum over the strictly earlier keys of the same parent gives the level's
-"prior" value; a message's watermark input is the greatest of its prior
-values.  When one aggregate shows that no arrival second holds more than a
-checked number of messages, the three finest levels collapse into a single
-window over each second (fewer shuffles); otherwise all five levels are used.  No step sorts or buffers more than one bounded group, so a burst of
-arrivals (say a bulk re-delivery stamped with one broker time) spreads over
-topic partitions and offsets instead of landing in one task.
+The readings are dealt over tasks by ranges of arrival order and sorted there.
+A task carries the largest event time along as it goes; what earlier ranges
+saw is added from one row per range.  Ranges are cut within a burst of
+arrivals too, as no two messages share partition and offset.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sensorlake.operators.enrich import MAX_BROADCAST_ROWS
+from sensorlake.plans.outputs import write_parquet
+from sensorlake.session import ship_library
 
 ARRIVAL_ORDER = ("broker_time", "topic_partition", "msg_offset")
-_MINUTE_US = 60_000_000
-_SECOND_US = 1_000_000
 
 
 def _seconds(n: int) -> Column:
     return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(n))
 
 
-def _prior_within(per_key: DataFrame, keys: list[str], parent: list[str], order: str, name: str,
-                  broadcast: bool) -> DataFrame:
-    """Per key: the largest event time over strictly earlier keys of the same parent."""
-    before = Window.partitionBy(*parent).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_key.select(*keys, F.max("_key_max").over(before).alias(name))
-    return F.broadcast(prior) if broadcast else prior
+def _with_earlier_maximum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Append to each row the largest ``_event_us`` of those before it in the task, NULL for the first."""
+    first = seen = np.iinfo(np.int64).min
+    for batch in batches:
+        running = np.maximum.accumulate(np.append(seen, batch.column("_event_us").to_numpy()))
+        seen = running[-1]
+        yield batch.append_column("_before_us", pa.array(running[:-1], mask=running[:-1] == first))
 
 
-def _level_sizes(readings: DataFrame) -> tuple[int, int, int, int]:
-    """Sizes that choose the plan: minutes and seconds spanned, readings, busiest second.
+def prior_event_time(readings: DataFrame) -> DataFrame:
+    """Add ``prior_max``: the largest event time among readings strictly earlier in arrival order.
 
-    Minutes and seconds bound the coarse level tables; the reading count bounds
-    the finer ones; the busiest arrival second bounds a within-second window.
+    The readings are written once, in arrival order, to the shared work folder.
     """
-    per_second = readings.groupBy(F.floor(F.unix_micros("broker_time") / _SECOND_US).alias("s")).agg(
-        F.count(F.lit(1)).alias("c")
-    )
-    stats = per_second.agg(
-        F.min("s").alias("lo"), F.max("s").alias("hi"), F.sum("c").alias("n"), F.max("c").alias("busiest")
-    ).first()
-    if not stats["n"]:
-        return 0, 0, 0, 0
-    minutes = stats["hi"] // 60 - stats["lo"] // 60 + 1
-    seconds = stats["hi"] - stats["lo"] + 1
-    return minutes, seconds, stats["n"], stats["busiest"]
-
-
-# A within-second window is used only while the busiest arrival second holds at
-# most this many messages; beyond it the finer levels split the second up.
-MAX_SECOND_GROUP_ROWS = 1_000_000
-
-
-def prior_event_time(
-    readings: DataFrame,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-    max_second_rows: int = MAX_SECOND_GROUP_ROWS,
-) -> DataFrame:
-    """Add ``prior_max``: the largest event time among readings strictly earlier in arrival order."""
-    us = F.unix_micros("broker_time")
-    rows = readings.withColumn("_minute", F.floor(us / _MINUTE_US)).withColumn("_second", F.floor(us / _SECOND_US))
-    minutes, seconds, n, busiest = _level_sizes(readings)
-    if busiest <= max_second_rows:
-        return _prior_by_second(rows, minutes, min(seconds, n), max_broadcast_rows)
-    # Largest event time per key at each level, each rolled up from the next
-    # finer level so that the readings are aggregated once.
-    per_partition = rows.groupBy("_minute", "_second", "broker_time", "topic_partition").agg(
-        F.max("event_time").alias("_key_max")
-    )
-    per_time = per_partition.groupBy("_minute", "_second", "broker_time").agg(F.max("_key_max").alias("_key_max"))
-    per_second = per_time.groupBy("_minute", "_second").agg(F.max("_key_max").alias("_key_max"))
-    per_minute = per_second.groupBy("_minute").agg(F.max("_key_max").alias("_key_max"))
-    levels = [
-        (per_minute, ["_minute"], [], "_minute", "_p_minute", minutes),
-        (per_second, ["_minute", "_second"], ["_minute"], "_second", "_p_second", min(seconds, n)),
-        (per_time, ["_second", "broker_time"], ["_second"], "broker_time", "_p_time", n),
-        (per_partition, ["broker_time", "topic_partition"], ["broker_time"], "topic_partition", "_p_partition", n),
-    ]
-    before_row = (
-        Window.partitionBy("broker_time", "topic_partition").orderBy("msg_offset")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    out = rows.withColumn("_p_row", F.max("event_time").over(before_row))
-    for per_key, keys, parent, order, name, bound in levels:
-        prior = _prior_within(per_key, keys, parent, order, name, bound <= max_broadcast_rows)
-        out = out.join(prior, keys)
-    prior = F.greatest(*(F.col(n) for n in ("_p_minute", "_p_second", "_p_time", "_p_partition", "_p_row")))
-    return out.withColumn("prior_max", prior).drop(
-        "_minute", "_second", "_p_minute", "_p_second", "_p_time", "_p_partition", "_p_row"
-    )
-
-
-def _prior_by_second(rows: DataFrame, minutes: int, seconds: int, max_broadcast_rows: int) -> DataFrame:
-    """Three levels (minute, second, rows within a second) for seconds of checked size."""
-    per_second = rows.groupBy("_minute", "_second").agg(F.max("event_time").alias("_key_max"))
-    per_minute = per_second.groupBy("_minute").agg(F.max("_key_max").alias("_key_max"))
-    before_row = Window.partitionBy("_second").orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    out = rows.withColumn("_p_row", F.max("event_time").over(before_row))
-    out = out.join(_prior_within(per_minute, ["_minute"], [], "_minute", "_p_minute", minutes <= max_broadcast_rows),
-                   ["_minute"])
-    out = out.join(
-        _prior_within(per_second, ["_minute", "_second"], ["_minute"], "_second", "_p_second",
-                      seconds <= max_broadcast_rows),
-        ["_minute", "_second"],
-    )
-    prior = F.greatest("_p_minute", "_p_second", "_p_row")
-    return out.withColumn("prior_max", prior).drop("_minute", "_second", "_p_minute", "_p_second", "_p_row")
+    spark = readings.sparkSession
+    ship_library(spark)
+    ordered = readings.withColumn("_event_us", F.unix_micros("event_time")).repartitionByRange(*ARRIVAL_ORDER)
+    ordered = ordered.sortWithinPartitions(*ARRIVAL_ORDER).withColumn("_range", F.spark_partition_id())
+    schema = T.StructType([*ordered.schema, T.StructField("_before_us", T.LongType())])
+    placed = write_parquet(ordered.mapInArrow(_with_earlier_maximum, schema), spark, None, "arrival_order")
+    # One row per range, at most as many as there are shuffle partitions.
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = placed.groupBy("_range").agg(F.max("_event_us").alias("_max_us"))
+    ranges = ranges.select("_range", F.max("_max_us").over(earlier).alias("_ranges_us"))
+    prior = F.timestamp_micros(F.greatest("_before_us", "_ranges_us"))
+    return placed.join(F.broadcast(ranges), "_range").select(*readings.columns, prior.alias("prior_max"))
 
 
 def arrival_watermarks(readings: DataFrame, delay_seconds: int = 5, window_seconds: int = 60) -> DataFrame:
     """Add ``window_start``, ``watermark`` (NULL for the first reading) and ``late``.
 
     ``readings`` holds valid readings with ``broker_time``, ``topic_partition``,
-    ``msg_offset`` and ``event_time``, one row per message.  It is read once per
-    level; persist it if it is costly to recompute.
+    ``msg_offset`` and ``event_time``, one row per message.
     """
     out = prior_event_time(readings)
     out = out.withColumn("watermark", F.col("prior_max") - _seconds(delay_seconds)).drop("prior_max")
@@ -148,6 +73,20 @@ def arrival_watermarks(readings: DataFrame, delay_seconds: int = 5, window_secon
     return out.withColumn("late", F.coalesce(late, F.lit(False)))
 
 
+def needed_delays(readings: DataFrame, window_seconds: int = 60) -> DataFrame:
+    """Per watermark delay in whole seconds: how many readings need exactly that one to be in time, and how many more.
+
+    A reading needs the smallest delay with which its window is still open when it arrives.
+    """
+    window_end = F.window("event_time", f"{window_seconds} seconds")["end"]
+    behind = F.unix_micros("prior_max") - F.unix_micros(window_end)
+    delay = F.when(behind >= 0, F.floor(behind / 1_000_000) + 1).otherwise(F.lit(0)).cast("long")
+    counts = prior_event_time(readings).groupBy(delay.alias("delay_seconds")).agg(F.count("*").alias("n_readings"))
+    # One row per delay that occurs; ordered by one task.
+    longer = Window.orderBy("delay_seconds").rowsBetween(1, Window.unboundedFollowing)
+    return counts.withColumn("late_readings", F.coalesce(F.sum("n_readings").over(longer), F.lit(0)))
+
+
 def final_watermark(readings: DataFrame, delay_seconds: int = 5) -> DataFrame:
     """One row: the largest event time minus the delay (where open windows start)."""
     return readings.agg((F.max("event_time") - _seconds(delay_seconds)).alias("final_watermark"))

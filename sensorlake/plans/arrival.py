@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.scalars import round_two_decimals
-from sensorlake.operators.arrival import arrival_watermarks, final_watermark
+from sensorlake.operators.arrival import arrival_watermarks, final_watermark, needed_delays
 from sensorlake.operators.enrich import lookup_type_names, type_key
 from sensorlake.operators.windows import SUMMARY_COLUMNS, exact_mean, exact_median, summarize_windows
 from sensorlake.plans.messages import DECODED_MESSAGES_CTE
@@ -25,20 +24,17 @@ def valid_readings_with_arrival(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def late_row_audit(spark: SparkSession, tables_dir: str, delay_seconds: int = 5) -> DataFrame:
-    """Valid readings a record-at-a-time replay drops as late, with the watermark they met.
-
-    The decoded readings feed three branches (rows, per-minute and per-second
-    maxima), so they are persisted once instead of being decoded three times;
-    the audit is written out and returned from storage.
-    """
+    """Valid readings a record-at-a-time replay drops as late, with the watermark they met."""
     use_utc(spark)
-    readings = valid_readings_with_arrival(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        marked = arrival_watermarks(readings, delay_seconds)
-        late = marked.filter("late").select("topic_partition", "msg_offset", "event_time", "window_start", "watermark")
-        return write_parquet(late, spark, None, "late_row_audit")
-    finally:
-        readings.unpersist()
+    marked = arrival_watermarks(valid_readings_with_arrival(spark, tables_dir), delay_seconds)
+    late = marked.filter("late").select("topic_partition", "msg_offset", "event_time", "window_start", "watermark")
+    return write_parquet(late, spark, None, "late_row_audit")
+
+
+def _closed(marked: DataFrame, delay_seconds: int) -> Column:
+    """Whether a window is closed by the watermark after the last reading."""
+    last_watermark = final_watermark(marked, delay_seconds).first()["final_watermark"]
+    return F.col("window_start") + F.expr("INTERVAL 60 SECONDS") <= F.lit(last_watermark)
 
 
 def arrival_order_summary(spark: SparkSession, tables_dir: str, delay_seconds: int = 5) -> DataFrame:
@@ -48,19 +44,22 @@ def arrival_order_summary(spark: SparkSession, tables_dir: str, delay_seconds: i
     (largest valid event time minus the delay) leaves open.
     """
     use_utc(spark)
-    readings = valid_readings_with_arrival(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        on_time = arrival_watermarks(readings, delay_seconds).filter(~F.col("late"))
-        dim = read_table(spark, tables_dir, "device_types")
-        summary = summarize_windows(lookup_type_names(on_time, dim))
-        # One aggregate value: the watermark after the last reading.
-        last_watermark = final_watermark(readings, delay_seconds).first()["final_watermark"]
-        closed = summary.filter(
-            F.col("window_start") + F.expr("INTERVAL 60 SECONDS") <= F.lit(last_watermark)
-        )
-        return write_parquet(closed.select(*SUMMARY_COLUMNS), spark, None, "arrival_order_summary")
-    finally:
-        readings.unpersist()
+    marked = arrival_watermarks(valid_readings_with_arrival(spark, tables_dir), delay_seconds)
+    dim = read_table(spark, tables_dir, "device_types")
+    summary = summarize_windows(lookup_type_names(marked.filter(~F.col("late")), dim))
+    closed = summary.filter(_closed(marked, delay_seconds))
+    return write_parquet(closed.select(*SUMMARY_COLUMNS), spark, None, "arrival_order_summary")
+
+
+def watermark_delay_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every watermark delay that matters, how many readings a live run would still drop as late.
+
+    Readings stamped after their arrival are left out: one clock that runs
+    ahead would make all later readings late at any useful delay.
+    """
+    use_utc(spark)
+    readings = valid_readings_with_arrival(spark, tables_dir).filter("event_time <= broker_time")
+    return write_parquet(needed_delays(readings), spark, None, "watermark_delay_study")
 
 
 def summary_corrections(
@@ -74,30 +73,25 @@ def summary_corrections(
     of values come from one aggregation.
     """
     use_utc(spark)
-    readings = valid_readings_with_arrival(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        dim = read_table(spark, tables_dir, "device_types")
-        last_watermark = final_watermark(readings, delay_seconds).first()["final_watermark"]
-        closed = F.col("window_start") + F.expr("INTERVAL 60 SECONDS") <= F.lit(last_watermark)
-        marked = lookup_type_names(arrival_watermarks(readings, delay_seconds), dim).select(
-            "window_start",
-            type_key().alias("type_name"),
-            "temperature",
-            "humidity",
-            F.when(closed & ~F.col("late"), F.col("temperature")).alias("old_temperature"),
-            F.when(closed & ~F.col("late"), F.col("humidity")).alias("old_humidity"),
-        )
-        published = F.count("old_temperature")
-        groups = marked.groupBy("window_start", "type_name").agg(
-            (F.count(F.lit(1)) - published).alias("missed_readings"),
-            F.when(published > 0, round_two_decimals(exact_mean("old_temperature"))).alias("old_avg_temperature"),
-            F.when(published > 0, round_two_decimals(exact_median("old_humidity"))).alias("old_median_humidity"),
-            round_two_decimals(exact_mean("temperature")).alias("avg_temperature"),
-            round_two_decimals(exact_median("humidity")).alias("median_humidity"),
-        )
-        return write_parquet(groups.filter("missed_readings > 0"), spark, out_dir, "summary_corrections")
-    finally:
-        readings.unpersist()
+    marked = arrival_watermarks(valid_readings_with_arrival(spark, tables_dir), delay_seconds)
+    seen = _closed(marked, delay_seconds) & ~F.col("late")
+    named = lookup_type_names(marked, read_table(spark, tables_dir, "device_types")).select(
+        "window_start",
+        type_key().alias("type_name"),
+        "temperature",
+        "humidity",
+        F.when(seen, F.col("temperature")).alias("old_temperature"),
+        F.when(seen, F.col("humidity")).alias("old_humidity"),
+    )
+    published = F.count("old_temperature")
+    groups = named.groupBy("window_start", "type_name").agg(
+        (F.count(F.lit(1)) - published).alias("missed_readings"),
+        F.when(published > 0, round_two_decimals(exact_mean("old_temperature"))).alias("old_avg_temperature"),
+        F.when(published > 0, round_two_decimals(exact_median("old_humidity"))).alias("old_median_humidity"),
+        round_two_decimals(exact_mean("temperature")).alias("avg_temperature"),
+        round_two_decimals(exact_median("humidity")).alias("median_humidity"),
+    )
+    return write_parquet(groups.filter("missed_readings > 0"), spark, out_dir, "summary_corrections")
 
 
 # DuckDB statements of the same outcomes: a running maximum over the whole
@@ -150,3 +144,20 @@ SELECT window_start, type_name, count(*) FILTER (NOT published) AS missed_readin
        CAST(printf('%.2f', median(humidity)) AS DOUBLE)
 FROM judged GROUP BY window_start, type_name HAVING count(*) FILTER (NOT published) > 0
 """
+
+WATERMARK_DELAYS_SQL = DECODED_MESSAGES_CTE + """
+, counted AS (
+    SELECT *, max(event_time) OVER (ORDER BY broker_time, topic_partition, msg_offset
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+    FROM outcome WHERE decoded AND reason IS NULL AND event_time <= timezone('UTC', broker_time)
+),
+needed AS (
+    SELECT epoch_us(seen) - epoch_us(date_trunc('minute', event_time) + INTERVAL 60 SECOND) AS behind FROM counted
+),
+delays AS (
+    SELECT CASE WHEN behind >= 0 THEN behind // 1000000 + 1 ELSE 0 END AS delay_seconds, count(*) AS n_readings
+    FROM needed GROUP BY 1
+)
+SELECT delay_seconds, n_readings, sum(n_readings) OVER () - sum(n_readings) OVER (ORDER BY delay_seconds) AS late_readings
+FROM delays
+"""

@@ -24,12 +24,16 @@ def _rows(n=600, seed=5):
     return rows
 
 
-@pytest.mark.parametrize("max_second_rows", [1_000_000, 0])
-@pytest.mark.parametrize("max_broadcast_rows", [1_000_000, 0])
-def test_prior_maximum_matches_running_maximum(spark, max_broadcast_rows, max_second_rows):
+@pytest.mark.parametrize("ranges", [1, 7])
+def test_prior_maximum_matches_running_maximum(spark, ranges):
     rows = _rows()
     df = spark.createDataFrame(rows, "topic_partition int, msg_offset long, broker_time timestamp, event_time timestamp")
-    out = prior_event_time(df, max_broadcast_rows=max_broadcast_rows, max_second_rows=max_second_rows)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", ranges)
+    try:
+        out = prior_event_time(df)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
     got = {(r.topic_partition, r.msg_offset): r.prior_max for r in out.collect()}
     best = None
     expected = {}
