@@ -14,17 +14,17 @@ from pyspark.sql import functions as F
 DOUBLE_MAX = sys.float_info.max
 
 # Text timestamps: 'yyyy-MM-dd HH:mm:ss' with an optional 1-9 digit fraction, no zone.
-SQL_TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
+SQL_TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
 SQL_TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]"
 EVENT_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss.SSS"
 LABEL_PATTERN = "HH:mm"
 
-INT_TEXT_SHAPE = r"^-?[0-9]+$"
+INT_TEXT_SHAPE = r"^-?[0-9]+\z"
 DOUBLE_TEXT_SHAPE = (
-    r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(NaN|Infinity)$"
+    r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z|^[+-]?(NaN|Infinity)\z"
 )
-# A bare NaN/Infinity token re-rendered by the JSON reader keeps its quotes.
-QUOTED_SPECIAL = r'^"([+-]?(NaN|Infinity))"$'
+# The JSON reader renders a bare NaN or Infinity like this; text may hold the same characters.
+QUOTED_SPECIAL = r'^"[+-]?(NaN|Infinity)"\z'
 
 # Java renders doubles outside [1e-3, 1e7) in scientific form, e.g. 1.0E20.
 _SCIENTIFIC = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
@@ -57,10 +57,14 @@ def parse_int_text(c: Column | str) -> Column:
     return F.when(c.rlike(INT_TEXT_SHAPE), c.try_cast("int"))
 
 
-def parse_double_text(c: Column | str) -> Column:
-    """Text holding a number, or NaN / Infinity (bare or quoted); anything else NULL."""
-    c = F.regexp_replace(_col(c), QUOTED_SPECIAL, "$1")
-    return F.when(c.rlike(DOUBLE_TEXT_SHAPE), c.try_cast("double"))
+def parse_double_text(c: Column | str, special: Column | None = None) -> Column:
+    """Text holding a number, NaN or Infinity; anything else NULL.
+
+    ``special`` is the value where the text is NaN or Infinity in quotes.
+    """
+    c = _col(c)
+    number = F.when(c.rlike(DOUBLE_TEXT_SHAPE), c.try_cast("double"))
+    return number if special is None else F.when(c.rlike(QUOTED_SPECIAL), special).otherwise(number)
 
 
 def epoch_millis(c: Column | str) -> Column:
@@ -99,6 +103,21 @@ def message_key(c: Column | str) -> Column:
     return _col(c).cast("string")
 
 
+def _shortest(c: Column) -> Column:
+    """A double as text with the fewest digits that read back as the same value.
+
+    Java's own rendering has too many for some values of 16 digits and more,
+    e.g. 9.999999999999999E22 for 1E23; those are tried with 15 and 16 digits.
+    """
+    text = c.cast("string")
+    tries = []
+    for decimals in (14, 15):
+        shorter = F.format_string(f"%.{decimals}e", c)
+        tries.append(F.when(shorter.cast("double") == c, F.regexp_replace(shorter, r"e\+?", "E")))
+    digits = F.regexp_replace(text, r"E.*|[^0-9]", "")
+    return F.when((F.length(digits) >= 16) & (F.abs(c) <= F.lit(DOUBLE_MAX)), F.coalesce(*tries, text)).otherwise(text)
+
+
 def json_number(c: Column | str) -> Column:
     """A double as JSON text: shortest round-trip digits, always with a fraction.
 
@@ -106,7 +125,7 @@ def json_number(c: Column | str) -> Column:
     forms such as '1.0E20' or '1.0E-5' are expanded to plain decimals.  NULL
     gives the JSON literal null.
     """
-    s = _col(c).cast("string")
+    s = _shortest(_col(c))
     sign = F.regexp_extract(s, _SCIENTIFIC, 1)
     lead = F.regexp_extract(s, _SCIENTIFIC, 2)
     frac = F.regexp_replace(F.regexp_extract(s, _SCIENTIFIC, 3), "0+$", "")

@@ -13,7 +13,7 @@ from typing import Callable, Iterator, Tuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,7 +66,12 @@ def summarize_keyed(keyed: DataFrame) -> DataFrame:
     agg = keyed.groupBy("window", "type_name").agg(
         exact_mean("temperature").alias("_avg"), exact_median("humidity").alias("_median")
     )
-    return agg.select(
+    return rounded_summary(agg)
+
+
+def rounded_summary(groups: DataFrame) -> DataFrame:
+    """The summary's columns from each group's ``_avg`` and ``_median``."""
+    return groups.select(
         F.col("window.start").alias("window_start"),
         window_label("window.start").alias("window_time"),
         "type_name",
@@ -114,6 +119,35 @@ def approx_median_windows(
     )
 
 
+def summarize_hot_windows(
+    enriched: DataFrame, window: str = DEFAULT_WINDOW, accuracy: int = 10_000, time_col: str = "event_time", name_col: str = "type_name"
+) -> DataFrame:
+    """The rows of ``summarize_windows``, with bounded memory for groups of any size.
+
+    A first pass finds, from a quantile summary of bounded size, two values
+    around each group's median.  A second one counts the humidities below them
+    and gathers, by value, only those in between: about four in ``accuracy`` of
+    a group's readings.  Running counts over these values give the exact median.
+    """
+    keyed = keyed_by_window(enriched, window, time_col, name_col)
+    groups = ["window", "type_name"]
+    # Ranks are off by one in ``accuracy`` at most, so two of them aside lies beyond the middle.
+    around = F.percentile_approx("humidity", [0.5 - 2 / accuracy, 0.5 + 2 / accuracy], accuracy)
+    totals = keyed.groupBy(*groups).agg(
+        around.alias("around"), F.count("humidity").alias("n"), exact_mean("temperature").alias("_avg")
+    )
+    bounds = totals.select(*groups, F.col("around")[0].alias("low"), F.col("around")[1].alias("high"))
+    near = keyed.select(*groups, "humidity").join(bounds, groups).filter("humidity <= high")
+    # All values below the lower bound count as one that comes before it.
+    value = F.when(F.col("humidity") >= F.col("low"), F.col("humidity"))
+    counts = near.groupBy(*groups, value.alias("value")).agg(F.count("*").alias("same"))
+    ordered = Window.partitionBy(*groups).orderBy(F.col("value").asc_nulls_first())
+    reached = counts.select(*groups, "value", F.sum("same").over(ordered).alias("reached")).join(totals.select(*groups, "n", "_avg"), groups)
+    middle = [F.min(F.when(F.col("reached") >= rank, F.col("value"))) for rank in (F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1)]
+    medians = reached.groupBy(*groups).agg(F.first("_avg").alias("_avg"), ((middle[0] + middle[1]) / 2).alias("_median"))
+    return rounded_summary(medians)
+
+
 # -- user function per window -------------------------------------------------
 
 # A per-window function receives the group key and the group's readings as an

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.plans.sql_files import load_sql
 from sensorlake.session import use_utc
 from sensorlake.sources.payloads import (
     READING_FIELDS,
     decode_messages,
+    distinct_messages,
+    json_object_fields,
     rejected_messages,
+    spread_for_decoding,
     unparsable_messages,
 )
 from sensorlake.sources.tables import read_table
@@ -34,6 +38,18 @@ def unparsable_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unparsable_messages(read_table(spark, tables_dir, "sensor_messages"))
 
 
+def payload_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which fields the payloads carry, with which JSON types, in how many messages, and from when to when."""
+    use_utc(spark)
+    messages = spread_for_decoding(read_table(spark, tables_dir, "sensor_messages"))
+    fields = F.array_distinct(json_object_fields(F.col("payload"))).alias("fields")
+    found = distinct_messages(messages.select("topic_partition", "msg_offset", "broker_time", fields))
+    each = found.select("broker_time", F.inline("fields"))
+    return each.groupBy("field", "json_type").agg(
+        F.count("*").alias("n_messages"), F.min("broker_time").alias("first_seen"), F.max("broker_time").alias("last_seen")
+    )
+
+
 # DuckDB statement of the decoding rules over a view ``sensor_messages``; the
 # queries below extend it.  Bare NaN/Infinity tokens are quoted first because
 # DuckDB's JSON reader rejects them while the decoder accepts them.

@@ -12,6 +12,7 @@ from sensorlake.operators.windows import (
     SUMMARY_COLUMNS,
     apply_per_window,
     approx_median_windows,
+    summarize_hot_windows,
     summarize_windows,
 )
 from sensorlake.plans.outputs import write_parquet
@@ -60,6 +61,12 @@ def hourly_window_summary(spark: SparkSession, tables_dir: str, out_dir: str | N
     return batch_window_summary(spark, tables_dir, out_dir, window="1 hour")
 
 
+def hot_group_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None, window: str = DEFAULT_WINDOW) -> DataFrame:
+    """The archive summary for groups of any size: exact medians without a group's values in one task's memory."""
+    use_utc(spark)
+    return write_parquet(summarize_hot_windows(enriched_archive(spark, tables_dir), window), spark, out_dir, "hot_group_summary")
+
+
 def topic_valid_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid readings of the stored topic, one per distinct message."""
     return valid_readings(read_table(spark, tables_dir, "sensor_messages"))

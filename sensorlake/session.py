@@ -15,6 +15,8 @@ UTC_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # JSON objects that repeat a key are read, not refused.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -15,6 +15,8 @@ scalars decode to nothing and are reported separately.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,23 +32,44 @@ JSON_WHITESPACE = " \t\r\n"
 REJECT_REASONS = ("event_time", "temperature", "humidity")
 
 
-def one_json_object(text: Column, fields: T.StructType) -> Column:
-    """The fields of ``text`` when it is exactly one JSON object, else NULL.
+def _one_object(text: Column, element: T.DataType, end: Callable[[Column], Column]) -> Column:
+    """``text`` parsed as ``element`` when it is exactly one JSON object, else NULL.
 
     Spark's parser ignores what follows the first value.  So the text is parsed
     as the first of two array elements, the second of which holds a hash of the
-    text: that one is only found, and found second, when nothing else stands
-    before or after the object.
+    text under the key ``_end``: that one is only found, and found second, when
+    nothing else stands before or after the object.
     """
     mark = F.xxhash64(text).cast("string")
     framed = F.concat(F.lit("["), text, F.lit(',{"_end":"'), mark, F.lit('"}]'))
-    marked = T.StructType([*fields.fields, T.StructField("_end", T.StringType())])
-    parsed = F.from_json(framed, T.ArrayType(marked), JSON_OPTIONS)
+    parsed = F.from_json(framed, T.ArrayType(element), JSON_OPTIONS)
     trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
-    whole = trimmed.startswith("{") & trimmed.endswith("}") & (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))["_end"] == mark)
+    whole = trimmed.startswith("{") & trimmed.endswith("}") & (F.size(parsed) == 2) & (end(F.get(parsed, F.lit(1))) == mark)
     return F.when(whole, F.get(parsed, F.lit(0)))
 
 
+def one_json_object(text: Column, fields: T.StructType) -> Column:
+    """The ``fields`` of a text that is exactly one JSON object, else NULL."""
+    marked = T.StructType([*fields.fields, T.StructField("_end", T.StringType())])
+    return _one_object(text, marked, lambda last: last["_end"])
+
+
+def json_object_fields(text: Column) -> Column:
+    """Every top-level key of a text that is exactly one JSON object, with the JSON type of its value; else NULL."""
+    values = T.MapType(T.StringType(), T.VariantType())
+    parsed = _one_object(text, values, lambda last: F.try_variant_get(last["_end"], "$", "string"))
+    return F.transform(F.map_entries(parsed), lambda entry: F.struct(
+        entry["key"].alias("field"), _json_type(F.schema_of_variant(entry["value"])).alias("json_type")))
+
+
+def _json_type(schema: Column) -> Column:
+    names = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+    found = F.when(schema.isNull(), F.lit("null"))
+    for start, name in names.items():
+        found = found.when(schema.startswith(start), F.lit(name))
+    return found.otherwise(F.lit("number"))
+
+
 def decode_payload_columns(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``decoded`` (payload is one JSON object) and the four typed reading fields.
 
@@ -56,13 +79,15 @@ def decode_payload_columns(df: DataFrame, payload: str = "payload") -> DataFrame
     repartitioning of the input, instead of once in a pushed-down filter (in
     the scan's tasks) and again in the projection.
     """
+    # Only this tells a bare NaN from one in quotes within a text; it is evaluated for rows that hold either.
+    special = F.from_json(F.col(payload), "temperature double, humidity double", JSON_OPTIONS)
     parsed = (
         df.withColumn("_raw", one_json_object(F.col(payload), RAW_PAYLOAD))
         .withColumn("decoded", F.col("_raw").isNotNull())
         .withColumn("type_id", parse_int_text(F.col("_raw.type_id")))
         .withColumn("event_time", parse_sql_timestamp(F.col("_raw.event_time")))
-        .withColumn("temperature", parse_double_text(F.col("_raw.temperature")))
-        .withColumn("humidity", parse_double_text(F.col("_raw.humidity")))
+        .withColumn("temperature", parse_double_text(F.col("_raw.temperature"), special["temperature"]))
+        .withColumn("humidity", parse_double_text(F.col("_raw.humidity"), special["humidity"]))
         .drop("_raw")
     )
     return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
