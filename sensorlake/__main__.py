@@ -14,7 +14,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from sensorlake.plans import arrival, dimension, messages, records, summaries, synthetic
-from sensorlake.streaming import landing, summary
+from sensorlake.streaming import landing, latest, live_names, sql, summary, window_apply
 
 JOBS = {
     "batch_window_summary": summaries.batch_window_summary,
@@ -27,6 +27,10 @@ JOBS = {
     "decode_json_events": messages.decode_json_events,
     "decode_rejects": messages.decode_rejects,
     "unparsable_payloads": messages.unparsable_payloads,
+    "payload_field_inventory": messages.payload_field_inventory,
+    "abnormal_periods": summaries.abnormal_periods,
+    "hot_group_summary": summaries.hot_group_summary,
+    "watermark_delay_study": arrival.watermark_delay_study,
     "late_row_audit": arrival.late_row_audit,
     "arrival_order_summary": arrival.arrival_order_summary,
     "encode_json_aggregates": records.encode_json_aggregates,
@@ -41,6 +45,11 @@ JOBS = {
     "stream_window_summary": summary.stream_window_summary,
     "stream_readings_summary": summary.stream_readings_summary,
     "stream_land_readings": landing.stream_land_readings,
+    "stream_live_names_summary": live_names.stream_live_names_summary,
+    "stream_window_apply": window_apply.stream_window_apply,
+    "stream_sql_summary": sql.stream_sql_summary,
+    "stream_quarantine_summary": landing.stream_quarantine_summary,
+    "stream_latest_readings": latest.stream_latest_readings,
 }
 
 

@@ -170,3 +170,11 @@ QUARANTINE_COUNTS_SQL = DECODED_MESSAGES_CTE + """
 SELECT 0 AS batch_id, coalesce(reason, 'unparsable') AS reason, count(*) AS n_messages
 FROM outcome WHERE NOT decoded OR reason IS NOT NULL GROUP BY ALL
 """
+
+LATEST_READINGS_SQL = DECODED_MESSAGES_CTE + """
+SELECT o.type_id, coalesce(d.type_name, 'UNKNOWN') AS type_name, o.event_time, o.temperature, o.humidity
+FROM outcome AS o LEFT JOIN device_types AS d ON o.type_id = d.id
+WHERE o.decoded AND o.reason IS NULL AND o.type_id IS NOT NULL AND o.event_time <= timezone('UTC', o.broker_time)
+QUALIFY row_number() OVER (PARTITION BY o.type_id
+                           ORDER BY o.event_time DESC, o.broker_time DESC, o.topic_partition DESC, o.msg_offset DESC) = 1
+"""

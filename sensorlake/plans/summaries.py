@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sensorlake.operators import alarms
 from sensorlake.operators.enrich import lookup_type_names, type_key
 from sensorlake.operators.windows import (
     DEFAULT_WINDOW,
@@ -192,6 +193,12 @@ def silent_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def abnormal_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each device type's temperature or humidity left its normal range, and when it came back."""
+    use_utc(spark)
+    return alarms.abnormal_periods(valid_archive_readings(spark, tables_dir), read_table(spark, tables_dir, "device_profiles"))
+
+
 def enrich_lookup_left(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every archive row (invalid ones too) with its type name; NULL for misses."""
     readings = read_table(spark, tables_dir, "sensor_readings")

@@ -8,8 +8,10 @@ from sensorlake.plans import dimension as dimension_jobs
 from sensorlake.plans import messages as message_jobs
 from sensorlake.plans import summaries as summary_jobs
 from sensorlake.plans.sql_files import load_sql
-from sensorlake.streaming.landing import read_quarantined
+from sensorlake.streaming import landing, latest, live_names, window_apply
+from sensorlake.streaming import sql as stream_sql
 from sensorlake.streaming import summary as stream_jobs
+from sensorlake.streaming.landing import read_quarantined
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -28,8 +30,15 @@ CASES = {
     "upsert": (dimension_jobs.dimension_upsert, lambda: load_sql("dimension_after_changes")),
     "name periods": (dimension_jobs.dimension_history, lambda: load_sql("dimension_history")),
     "silent periods": (summary_jobs.silent_periods, lambda: load_sql("silent_periods")),
+    "abnormal periods": (summary_jobs.abnormal_periods, lambda: load_sql("abnormal_periods")),
+    "large groups": (summary_jobs.hot_group_summary, lambda: load_sql("minute_window_summary")),
     "stream over topic": (stream_jobs.stream_window_summary, lambda: message_jobs.CLOSED_TOPIC_WINDOWS_SQL),
     "stream over archive": (stream_jobs.stream_readings_summary, lambda: load_sql("closed_archive_windows")),
+    "sql over a stream": (stream_sql.stream_sql_summary, lambda: load_sql("closed_archive_windows")),
+    "user code on a stream": (window_apply.stream_window_apply, lambda: message_jobs.CLOSED_TOPIC_WINDOWS_SQL),
+    "names on arrival": (live_names.stream_live_names_summary, lambda: message_jobs.LIVE_NAMES_WINDOWS_SQL),
+    "newest readings": (latest.stream_latest_readings, lambda: message_jobs.LATEST_READINGS_SQL),
+    "quarantine counts": (landing.stream_quarantine_summary, lambda: message_jobs.QUARANTINE_COUNTS_SQL),
 }
 
 
@@ -50,6 +59,7 @@ def test_arrival_jobs_match_running_maximum(spark, data_dir):
     assert late > 0
     assert_same_rows(arrival.arrival_order_summary(spark, tables), tables, arrival.ARRIVAL_ORDER_SUMMARY_SQL)
     assert assert_same_rows(arrival.summary_corrections(spark, tables), tables, arrival.SUMMARY_CORRECTIONS_SQL) > 0
+    assert assert_same_rows(arrival.watermark_delay_study(spark, tables), tables, arrival.WATERMARK_DELAYS_SQL) > 0
 
 
 def test_replay_quarantine_matches_rejects(spark, data_dir, tmp_path):
