@@ -13,127 +13,189 @@ from __future__ import annotations
 
 import hashlib
 import os
+from dataclasses import dataclass
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.text import RollingHash, map_texts, text_bytes, word_spans
 from sensorlake.session import table_path, use_utc
 
-#: A cut needs this many low bits of the rolling hash clear.  0 cuts before every word: longer chunks repeat
+#: A cut needs this many low bits of the rolling hash clear.  0 cuts at every place: longer chunks repeat
 #: too rarely to pay, as encoding takes far longer than looking a chunk up.
 CUT_BITS = 0
 HASHED_BYTES = 8
-#: New or reused chunks after which a task forgets those that it did not meet since the last time.
-REMEMBERED = 200_000
+#: Memory for the chunks that a task remembers; beyond it, it keeps those of the texts it is at.
+REMEMBERED_BYTES = 48 << 20
+#: Kinds of joins that a task remembers.
+REMEMBERED_JOINS = 100_000
 #: Chunks given to the tokenizer at once; its results take some hundred times their text.
 ENCODED_AT_ONCE = 4096
 
+_ASCII_WORD = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
+_ASCII_MARK = np.array([32 < b < 127 and not chr(b).isalnum() for b in range(256)])
+
+
+@dataclass
+class Parts:
+    """Byte strings of a list, one after the other, and where each one starts (one more at the end)."""
+
+    data: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, parts: list[bytes]) -> Parts:
+        return cls(np.frombuffer(b"".join(parts), np.uint8), np.append(0, np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))))
+
+    @property
+    def size(self) -> int:
+        return len(self.data) + 8 * len(self.bounds)
+
+    def followed_by(self, other: Parts) -> Parts:
+        return Parts(np.concatenate([self.data, other.data]), np.concatenate([self.bounds, self.bounds[-1] + other.bounds[1:]]))
+
+    def taken(self, which: np.ndarray) -> Parts:
+        """The parts that ``which`` numbers, in that order."""
+        sizes = np.diff(self.bounds)[which]
+        bounds = np.append(0, np.cumsum(sizes))
+        return Parts(self.data[np.repeat(self.bounds[which] - bounds[:-1], sizes) + np.arange(bounds[-1])], bounds)
+
+    def joined(self, first: np.ndarray) -> list[bytes]:
+        """One string of the parts from each of ``first`` to the next."""
+        raw, at = self.data.tobytes(), self.bounds[first].tolist()
+        return [raw[a:b] for a, b in pairwise(at)]
+
 
 class ChunkEncoder:
-    """Encodes and decodes texts exactly as the tokenizer does, chunk by chunk."""
+    """Encodes and, unless told not to, decodes texts exactly as the tokenizer does, chunk by chunk."""
 
-    def __init__(self, tokenizer_json: str, cut_bits: int = CUT_BITS):
+    def __init__(self, tokenizer_json: str, cut_bits: int = CUT_BITS, decodes: bool = True):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.cut_bits = cut_bits
-        self.glue = " " if self.tokenizer.decoder is None else ""
-        self.chunks: dict[int, tuple[bytes, bytes]] = {}
-        self.older: dict[int, tuple[bytes, bytes]] = {}
+        self.cut_bits, self.decodes = cut_bits, decodes
+        self.glue = b" " if self.tokenizer.decoder is None else b""
+        self.forget()
         self.joins: dict[int, bool] = {}
 
+    def forget(self) -> None:
+        """Start with no remembered chunks."""
+        self.chunks = pa.array([], pa.large_binary())
+        self.ids, self.texts = Parts.of([]), Parts.of([])
+
+    @property
+    def held(self) -> int:
+        """Bytes of the remembered chunks, their tokens and texts."""
+        return self.chunks.nbytes + self.ids.size + self.texts.size
+
     def whole(self, text: str) -> tuple[bytes, bytes]:
         return self._encoded([text])[0]
 
+    def _decoded(self, ids: list[list[int]]) -> list[bytes]:
+        if not self.decodes:
+            return [b""] * len(ids)
+        return [text.encode() for text in self.tokenizer.decode_batch(ids, skip_special_tokens=False)]
+
     def _encoded(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
         found = []
         for at in range(0, len(texts), ENCODED_AT_ONCE):
             ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts[at : at + ENCODED_AT_ONCE], add_special_tokens=False)]
-            decoded = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
-            found += [(np.array(i, "<u4").tobytes(), d.encode()) for i, d in zip(ids, decoded, strict=True)]
+            ends = [0, *accumulate(4 * len(i) for i in ids)]
+            flat = np.fromiter(chain.from_iterable(ids), "<u4", ends[-1] // 4).tobytes()
+            found += zip([flat[a:b] for a, b in pairwise(ends)], self._decoded(ids), strict=True)
         return found
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray, hashes: RollingHash) -> np.ndarray:
+        """Where chunks begin: at texts, at the blank before a word, and at a mark after a letter or digit."""
         starts = word_spans(data, offsets)[0]
         heads = np.zeros(len(data), bool)
         heads[offsets[:-1][offsets[:-1] < len(data)]] = True
-        cuts = starts[~heads[starts]] - 1
+        cuts = np.concatenate([starts[~heads[starts]] - 1, np.flatnonzero(_ASCII_WORD[data[:-1]] & _ASCII_MARK[data[1:]]) + 1])
         if self.cut_bits:
             marks = hashes.spans(np.maximum(cuts - HASHED_BYTES, 0), cuts)
             cuts = cuts[marks & np.uint64((1 << self.cut_bits) - 1) == 0]
         heads[cuts] = True
         return np.flatnonzero(heads)
 
-    def _joined_alike(self, left: str, right: str) -> bool:
-        (a, x), (b, y), both = *self._encoded([left, right]), self.whole(left + right)
-        return both == (a + b, self.glue.encode().join(t for t, i in ((x, a), (y, b)) if i))
+    def _joined_alike(self, pairs: list[tuple[str, str]]) -> list[bool]:
+        """Whether each two pieces have the tokens of both encoded as one."""
+        found = self._encoded([text for left, right in pairs for text in (left, right, left + right)])
+        parts = zip(found[::3], found[1::3], found[2::3], strict=True)
+        return [both == (a + b, self.glue.join(t for t, i in ((x, a), (y, b)) if i)) for (a, x), (b, y), both in parts]
+
+    def _remembered(self, pieces: pa.Array) -> np.ndarray:
+        """The numbers of distinct pieces among the remembered chunks; new ones are encoded."""
+        if self.held > REMEMBERED_BYTES:
+            self.forget()
+        known = pc.index_in(pieces, self.chunks)
+        new = pieces.filter(pc.is_null(known))
+        if len(new):
+            found = self._encoded([piece.decode() for piece in new.to_pylist()])
+            self.ids = self.ids.followed_by(Parts.of([ids for ids, _ in found]))
+            self.texts = self.texts.followed_by(Parts.of([text + self.glue if ids else b"" for ids, text in found]))
+            number = pa.array(np.arange(len(self.chunks), len(self.chunks) + len(new)), pa.int32())
+            self.chunks = pa.concat_arrays([self.chunks, new])
+            known = pc.replace_with_mask(known, pc.is_null(known), number)
+        return known.to_numpy()
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[bytes, bytes]]:
         """For each text its ids as little-endian unsigned 32-bit integers, and their decoded text in UTF-8."""
-        hashes, raw = RollingHash(data), data.tobytes()
+        hashes = RollingHash(data)
         cuts = self._cuts(data, offsets, hashes)
-        ends = np.append(cuts[1:], len(data))
-        keys, first, which = np.unique(hashes.spans(cuts, ends), return_index=True, return_inverse=True)
-        if len(self.chunks) > REMEMBERED:
-            self.older, self.chunks = self.chunks, {}
-        digests = keys.tolist()
-        known = list(map(self.chunks.get, digests))
-        for i in [i for i, k in enumerate(known) if k is None]:
-            if (found := self.older.get(digests[i])) is not None:
-                known[i] = self.chunks[digests[i]] = found
-        new = [i for i, k in enumerate(known) if k is None]
-        spans = zip(cuts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)
-        for i, k, result in zip(new, keys[new].tolist(), self._encoded([raw[a:b].decode() for a, b in spans]), strict=True):
-            known[i] = self.chunks[k] = result
+        ends = np.append(cuts, len(data))
+        chunks = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(cuts), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+        chunks = chunks.dictionary_encode()
+        which = self._remembered(chunks.dictionary)[chunks.indices.to_numpy()]
         rows = np.searchsorted(cuts, offsets)
-        repaired = self._repaired(data, raw, cuts, ends, rows, hashes)
-
-        ids, texts = [k[0] for k in known], [k[1] for k in known]
-        filled = np.fromiter(map(len, ids), np.int64, len(ids)) > 0
-        kept = filled[which]
-        which, bounds = which[kept], np.concatenate([[0], np.cumsum(kept)])[rows]
-        which, bounds, glue = which.tolist(), bounds.tolist(), self.glue.encode()
-        result = []
-        for row, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
-            own = which[a:b]
-            result.append(repaired.get(row) or (b"".join([ids[i] for i in own]), glue.join([texts[i] for i in own])))
-        return result
-
-    def _repaired(self, data: np.ndarray, raw: bytes, cuts: np.ndarray, ends: np.ndarray, rows: np.ndarray,
+        repaired = self._repaired(data, cuts, ends[1:], rows, hashes)
+        ids, texts = (parts.taken(which).joined(rows) for parts in (self.ids, self.texts))
+        if self.glue:
+            texts = [text[: -len(self.glue)] for text in texts]
+        return [repaired.get(row) or own for row, own in enumerate(zip(ids, texts, strict=True))]
+
+    def _repaired(self, data: np.ndarray, cuts: np.ndarray, ends: np.ndarray, rows: np.ndarray,
                   hashes: RollingHash) -> dict[int, tuple[bytes, bytes]]:
         """Encodings of the rows with a join that changes tokens."""
         join = np.ones(len(cuts), bool)
         join[rows[:-1][rows[:-1] < len(cuts)]] = False
         join = np.flatnonzero(join)
-        # The characters next to a join tell its kind: those of the three bytes before it, the blank and the one after.
-        low, high = np.maximum(cuts[join] - 3, 0), cuts[join] + 2
+        if not len(join):
+            return {}
+        # The characters next to a join tell its kind: those of the three bytes before it, the first one after, and the next.
+        low, high = np.maximum(cuts[join] - 3, 0), np.minimum(cuts[join] + 2, len(data))
         inner = np.append((data & 0xC0) == 0x80, False)
         for _ in range(3):
             low, high = low - inner[low], high + inner[high]
-        kind = hashes.spans(low, high)
-        kinds, first, which = np.unique(kind, return_index=True, return_inverse=True)
-        if len(self.joins) > REMEMBERED:
+        kinds, first, which = np.unique(hashes.spans(low, high), return_index=True, return_inverse=True)
+        if len(self.joins) > REMEMBERED_JOINS:
             self.joins.clear()
-        for k, i in zip(kinds.tolist(), join[first].tolist(), strict=True):
-            if k not in self.joins:
+        raw, kinds = data.tobytes(), kinds.tolist()
+        asked, pairs = [], []
+        for kind, i in zip(kinds, join[first].tolist(), strict=True):
+            if kind not in self.joins:
                 left, right = raw[cuts[i - 1] : ends[i - 1]].decode(), raw[cuts[i] : ends[i]].decode()
-                within_space = left[-1].isspace() and right[1].isspace()
-                self.joins[k] = not within_space and self._joined_alike(left, right)
-        apart = join[~np.array([self.joins[k] for k in kinds.tolist()], bool)[which]] if len(kinds) else join
+                if left[-1].isspace() and right[:2][-1].isspace():
+                    self.joins[kind] = False
+                else:
+                    asked.append(kind)
+                    pairs.append((left, right))
+        self.joins.update(zip(asked, self._joined_alike(pairs), strict=True))
+        apart = join[~np.array([self.joins[k] for k in kinds], bool)[which]]
         found = {}
         for row in np.unique(np.searchsorted(rows, apart, side="right") - 1).tolist():
             low, high = int(rows[row]), int(rows[row + 1])
             pieces = [raw[a:b].decode() for a, b in zip(cuts[low:high].tolist(), ends[low:high].tolist(), strict=True)]
-            found[row] = self._stitched(pieces, [int(i) - low for i in apart[(apart >= low) & (apart < high)]])
+            found[row] = self._stitched(pieces, {int(i) - low for i in apart[(apart >= low) & (apart < high)]})
         return found
 
-    def _stitched(self, pieces: list[str], apart: list[int]) -> tuple[bytes, bytes]:
+    def _stitched(self, pieces: list[str], apart: set[int]) -> tuple[bytes, bytes]:
         """Encode pieces one by one, but those on both sides of the joins ``apart`` together.
 
         Neighbours that encode differently together are merged, again and again, until all joins agree.
@@ -145,9 +207,10 @@ class ChunkEncoder:
             else:
                 stretches.append(piece)
         while True:
+            alike = self._joined_alike(list(pairwise(stretches)))
             merged = stretches[:1]
-            for piece in stretches[1:]:
-                if self._joined_alike(merged[-1], piece):
+            for piece, same in zip(stretches[1:], alike, strict=True):
+                if same:
                     merged.append(piece)
                 else:
                     merged[-1] += piece
@@ -155,18 +218,18 @@ class ChunkEncoder:
                 break
             stretches = merged
         joined = b"".join(ids for ids, _ in self._encoded(stretches))
-        decoded = self.tokenizer.decode(np.frombuffer(joined, "<u4").tolist(), skip_special_tokens=False)
-        return joined, decoded.encode()
+        return joined, self._decoded([np.frombuffer(joined, "<u4").tolist()])[0]
 
 
-_ENCODERS: dict[tuple[str, int], ChunkEncoder] = {}
+_ENCODERS: dict[tuple[str, int, bool], ChunkEncoder] = {}
 
 
-def encoder(tokenizer_json: str, cut_bits: int = CUT_BITS) -> ChunkEncoder:
-    """This process's encoder for a tokenizer, with what it remembers."""
-    key = hashlib.sha256(tokenizer_json.encode()).hexdigest(), cut_bits
+def encoder(tokenizer_json: str, cut_bits: int = CUT_BITS, decodes: bool = True) -> ChunkEncoder:
+    """This process's encoder for a tokenizer, with what it remembers; the last one used, so that memory stays bounded."""
+    key = hashlib.sha256(tokenizer_json.encode()).hexdigest(), cut_bits, decodes
     if key not in _ENCODERS:
-        _ENCODERS[key] = ChunkEncoder(tokenizer_json, cut_bits)
+        _ENCODERS.clear()
+        _ENCODERS[key] = ChunkEncoder(tokenizer_json, cut_bits, decodes)
     return _ENCODERS[key]
 
 

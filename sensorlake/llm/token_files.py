@@ -121,7 +121,7 @@ def write_token_files(documents: DataFrame, tokenizer_json: str, path: str, end_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        coder, part, shard = encoder(shared.value), TaskContext.get().partitionId(), 0
+        coder, part, shard = encoder(shared.value, decodes=False), TaskContext.get().partitionId(), 0
         vocabulary, end = coder.tokenizer.get_vocab_size(), np.array([end_id], "<u4").tobytes()
         if vocabulary > SYMBOLS:
             raise ValueError(f"token files hold vocabularies of up to {SYMBOLS} ids")

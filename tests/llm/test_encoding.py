@@ -49,4 +49,33 @@ def test_stretches_grow_until_joins_agree():
     for text in ("internationalisation of words", "aaaa    bbbb", "don't stop"):
         for size in (1, 2, 3):
             pieces = [text[i : i + size] for i in range(0, len(text), size)]
-            assert encoder._stitched(pieces, [1]) == encoder.whole(text)
+            assert encoder._stitched(pieces, {1}) == encoder.whole(text)
+
+
+def test_colliding_words_have_their_own_tokens():
+    """Two made-up words whose polynomial hashes are equal for any odd base."""
+    word = "a"
+    for _ in range(10):
+        word += word.translate(str.maketrans("ab", "ba"))
+    other = word.translate(str.maketrans("ab", "ba"))
+    encoder = encoding.ChunkEncoder(encoding.read_tokenizer("byte_bpe_50k.json"))
+    texts = [f"x {word} y", f"x {other} y"]
+    assert encoder.encode(*text_bytes(pa.array(texts))) == [encoder.whole(t) for t in texts]
+
+
+def test_remembered_chunks_stay_within_their_memory(monkeypatch):
+    monkeypatch.setattr(encoding, "REMEMBERED_BYTES", 100_000)
+    encoder = encoding.ChunkEncoder(encoding.read_tokenizer("word_bpe_49k.json"))
+    for part in range(20):
+        texts = [" ".join(f"w{part}x{n}" for n in range(size)) for size in (5, 100)]
+        assert encoder.encode(*text_bytes(pa.array(texts))) == [encoder.whole(t) for t in texts]
+        assert len(encoder.chunks) < 1900
+
+
+def test_empty_tables_and_texts_beyond_a_slice(spark):
+    source = encoding.read_tokenizer("word_bpe_49k.json")
+    text = " ".join(f"word{n % 1000}, " for n in range(150_000))
+    documents = spark.createDataFrame([(1, text), (1, None)], "doc_id long, text string")
+    sizes = sorted(r.n_tokens for r in encoding.encoded_texts(documents, source).collect())
+    assert sizes == [0, len(encoding.ChunkEncoder(source).tokenizer.encode(text, add_special_tokens=False).ids)]
+    assert encoding.encoded_texts(documents.limit(0), source).count() == 0
