@@ -45,17 +45,18 @@ _CELL_KEYS = ["root", "low", "high"]
 
 
 def _valid(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep rows with a label and a finite vector other than zero; the vector becomes 64-bit floats in bytes."""
+    """Turn vectors into 64-bit floats in bytes, or null where a row links with nothing: without a label, or zero or not finite."""
     for batch in batches:
         lists = batch.column("embedding")
         ids, labels = batch.column("vec_id").to_pylist(), batch.column("label").to_pylist()
         rows = []
         for i, label, vector in zip(ids, labels, lists, strict=True):
-            if label is None or i is None or not vector.is_valid or vector.values.null_count:
-                continue
-            values = vector.values.to_numpy().astype(np.float64)
-            if len(values) and np.isfinite(values).all() and values.any():
-                rows.append((i, label, (values + 0.0).tobytes()))
+            found = None
+            if label is not None and i is not None and vector.is_valid and not vector.values.null_count:
+                values = vector.values.to_numpy().astype(np.float64)
+                if len(values) and np.isfinite(values).all() and values.any():
+                    found = (values + 0.0).tobytes()
+            rows.append((i, label, found))
         columns = [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.string(), pa.binary()))]
         yield pa.record_batch(columns, ["vec_id", "label", "vector"])
 
@@ -266,13 +267,14 @@ def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
     Vectors link at a cosine of ``threshold`` or more.  ``component_id`` is the
     smallest vec_id reachable by links.  Vectors without a label, null, zero or
-    with null or non-finite components link with nothing.
+    with null or non-finite components link with nothing.  Repeated rows each
+    get a row and link with each other.
     """
     spark = vectors.sparkSession
     ship_library(spark)
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), F.col("label").cast("string"))
-    valid = stored(rows.mapInArrow(_valid, "vec_id long, label string, vector binary"), "valid_vectors")
-    nodes = valid.groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("weight"))
+    every = stored(rows.mapInArrow(_valid, "vec_id long, label string, vector binary"), "vectors")
+    nodes = every.filter("vector IS NOT NULL").groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("weight"))
     nodes = nodes.withColumn("size", (F.octet_length("vector") / 8).cast("int")).withColumn("root", F.col("id"))
     nodes = stored(nodes, "distinct_vectors")
 
@@ -290,9 +292,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
     named = named.join(links, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left")
     named = named.select("_label", "_vector", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
                          F.coalesce("root", "id").alias("component_id"))
-    found = valid.join(named, (F.col("label") == F.col("_label")) & (F.col("vector") == F.col("_vector")))
-    found = found.select(F.col("vec_id").alias("_id"), "n_links", "component_id")
-    every = rows.select("vec_id").join(found, F.col("vec_id") == F.col("_id"), "left")
+    every = every.join(named, (F.col("label") == F.col("_label")) & (F.col("vector") == F.col("_vector")), "left")
     component = F.coalesce("component_id", "vec_id")
     return every.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
                         F.coalesce(F.col("vec_id") == component, F.lit(False)).alias("kept"))

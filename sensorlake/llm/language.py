@@ -80,7 +80,7 @@ def train(documents: DataFrame, rows_per_language: int = TRAINING_ROWS_PER_LANGU
     labelled = documents.filter(~held_out() & F.col("lang").isNotNull())
     labelled = labelled.select(F.col("doc_id").alias("_id"), F.col("lang").alias("language"))
     chosen = bounded_sample(labelled, "language", "_id", rows_per_language).drop("rank")
-    sample = documents.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("language", "text")
+    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("language", "text")
 
     def counted(batch: pa.RecordBatch) -> pa.RecordBatch:
         data, offsets = text_bytes(batch.column("text"))

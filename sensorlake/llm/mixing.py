@@ -112,12 +112,15 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = SE
 def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = SEED) -> DataFrame:
     """The documents as the mix takes them: each row as often as it has copies, all columns unchanged.
 
-    Rows that share an id are all taken as often as the most taken of them; null ids are left out.
+    Rows that share an id are all taken as often as the most taken of them.
+    Documents without an id go by their text instead.
     """
-    plan = mix(documents, weights, seed).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    taken = plan.filter("_copies > 0").hint("shuffle_hash")
-    joined = documents.join(taken, F.col("doc_id") == F.col("_id"))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_id", "_copies", "_copy")
+    document = F.struct(*[F.col(f"`{name}`") for name in documents.columns]).alias("document")
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text", "source"))
+    plan = mix(documents.select(key.alias("doc_id"), "text", "source"), weights, seed)
+    taken = plan.groupBy(F.col("doc_id").alias("taken_key")).agg(F.max("copies").alias("copies")).filter("copies > 0")
+    joined = documents.select(key.alias("key"), document).join(taken.hint("shuffle_hash"), F.col("key") == F.col("taken_key"))
+    return joined.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ MAX_REPEATED_PERCENT = 50
 MIN_GOOD_PROBABILITY = 0.1
 #: Labelled documents per class that the classifier is fitted on, at most.
 TRAINING_ROWS_PER_CLASS = 1500
-#: Hash buckets for word n-grams, and as many again for character n-grams.
+#: Hash buckets for words and pairs of words, and as many again for character n-grams.
 BUCKETS = 1 << 15
 CHAR_GRAMS = (2, 3)
 
@@ -98,17 +98,27 @@ def features(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np
     """Hashed n-grams, as (bucket of each, index of each text's first) for every kind of n-gram."""
     starts, ends, first = word_spans(data, offsets)
     words = RollingHash(data).spans(starts, ends)
-    found = [((words % np.uint64(BUCKETS)).astype(np.int32), first)]
+    pairs = mixed(words[:-1] + mixed(words[1:]))[np.diff(np.repeat(np.arange(len(offsets) - 1), np.diff(first))) == 0]
+    found = [((words % np.uint64(BUCKETS)).astype(np.int32), first), ((pairs % np.uint64(BUCKETS)).astype(np.int32), _grams_first(first, 2))]
     for size in CHAR_GRAMS:
         gram = np.zeros(len(data), np.uint32)
         for k in range(size):
             gram[: len(data) - k] = gram[: len(data) - k] * np.uint32(257) + data[k:]
         gram *= np.uint32(2654435761)
         gram >>= np.uint32(32 - BUCKETS.bit_length() + 1)
-        found.append((gram.astype(np.int32) + BUCKETS, offsets))
+        whole = np.ones(len(data), bool)
+        for k in range(1, size):
+            last = offsets[1:] - k
+            whole[last[last >= offsets[:-1]]] = False
+        found.append((gram[whole].astype(np.int32) + BUCKETS, _grams_first(offsets, size)))
     return found
 
 
+def _grams_first(first: np.ndarray, size: int) -> np.ndarray:
+    """Where each text's n-grams start, given where its words or bytes do; none reaches into the next text."""
+    return np.append(0, np.cumsum(np.maximum(np.diff(first) - size + 1, 0)))
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Weights by bucket, and the line that turns a score into a calibrated probability."""

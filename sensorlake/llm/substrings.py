@@ -197,7 +197,7 @@ def _window_digits(batch: pa.RecordBatch) -> pa.RecordBatch:
 def repeated_windows(documents: DataFrame) -> DataFrame:
     """(doc_id, runs): for each document with repeated windows, where runs of them start and how many there are.
 
-    Null ids are not compared.  Rows that share an id share their runs.
+    Ids must differ; documents without one are not compared.
     """
     documents = documents.filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     first = stored(settle(map_texts(documents, _first_digits, _ROWS)), "anchored_windows")
@@ -223,11 +223,17 @@ def covered(runs: pa.ListArray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _with_runs(documents: DataFrame) -> DataFrame:
-    """``documents`` with the column ``repeated_runs``, empty where nothing repeats."""
-    runs = repeated_windows(documents).select(F.col("doc_id").alias("_id"), F.col("runs").alias("repeated_runs"))
-    joined = documents.join(runs.hint("shuffle_hash"), documents["doc_id"] == F.col("_id"), "left").drop("_id")
+    """(document, text, repeated_runs): the other columns, the text and its runs, empty where nothing repeats.
+
+    Rows are numbered and written first, so that texts which share an id stay apart.
+    """
+    others = F.struct(*[F.col(f"`{name}`") for name in documents.columns if name != "text"])
+    number = F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())
+    rows = stored(documents.select(number.alias("row"), "text", others.alias("document")), "numbered_documents")
+    runs = repeated_windows(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("of_row"), "runs")
+    joined = rows.join(runs.hint("shuffle_hash"), F.col("row") == F.col("of_row"), "left")
     none = F.array().cast("array<struct<start:int,windows:int>>")
-    return joined.withColumn("repeated_runs", F.coalesce("repeated_runs", none))
+    return joined.select("document", "text", F.coalesce("runs", none).alias("repeated_runs"))
 
 
 def _cut_texts(batch: pa.RecordBatch) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
@@ -255,7 +261,7 @@ def removal_report(documents: DataFrame) -> DataFrame:
     def report(batch: pa.RecordBatch) -> pa.RecordBatch:
         left, sizes, removed, spans = _cut_texts(batch)
         digests = pa.array([hashlib.sha256(x).hexdigest() for x in left], pa.string())
-        columns = [batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in (sizes, removed, spans)), digests]
+        columns = [batch.column("document").field("doc_id"), *(pa.array(x, pa.int64()) for x in (sizes, removed, spans)), digests]
         return pa.record_batch(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
@@ -266,15 +272,17 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     """The documents with repeated passages cut out of their texts, all other columns as they were.
 
     Characters that a cut left incomplete are dropped.  Null texts stay null.
+    Documents without an id stay whole.
     """
-    names = documents.columns
 
     def shortened(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts, was = [x.decode("utf-8", "ignore") for x in _cut_texts(batch)[0]], batch.column("text")
         texts = pa.array(texts, pa.string(), mask=was.is_null().to_numpy(zero_copy_only=False))
-        return pa.record_batch([texts if c == "text" else batch.column(c) for c in names], names)
+        return pa.record_batch([batch.column("document"), texts], ["document", "text"])
 
-    return map_texts(_with_runs(documents), shortened, documents.schema)
+    rows = _with_runs(documents)
+    cut = map_texts(rows, shortened, rows.select("document", "text").schema)
+    return cut.select(*["text" if name == "text" else F.col(f"document.`{name}`") for name in documents.columns])
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

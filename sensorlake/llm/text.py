@@ -93,11 +93,12 @@ def bounded_sample(rows: DataFrame, group: str, key: str, most: int) -> DataFram
     """Of each group the ``most`` rows with the smallest hashes of ``key``, with their ``rank`` from 1.
 
     Reruns agree.  Hashes far above those are left out before rows of a group
-    meet, so a group of any size sends a bounded number to its task.
+    meet, so a group of any size sends a bounded number to its task.  There must
+    be few groups, as their sizes are sent to all tasks.
     """
     sizes = rows.groupBy(F.col(group).alias("_group")).agg(F.count("*").alias("_rows"))
     share = F.pmod(F.xxhash64(key), F.lit(1 << 40)) / F.lit(1 << 40)
-    near = rows.join(sizes, F.col(group) == F.col("_group")).filter(share * F.col("_rows") <= 2 * most + 100)
+    near = rows.join(F.broadcast(sizes), F.col(group) == F.col("_group")).filter(share * F.col("_rows") <= 2 * most + 100)
     rank = F.row_number().over(Window.partitionBy(group).orderBy(share, key))
     return near.withColumn("rank", rank).filter(F.col("rank") <= most).drop("_group", "_rows")
 

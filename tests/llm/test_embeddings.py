@@ -90,3 +90,9 @@ def test_all_vectors_are_compared_when_the_graph_never_suffices(spark, monkeypat
 
 def test_empty_table(spark):
     assert embeddings.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_repeated_rows_each_get_one(spark):
+    rows = [(1, [1.0, 0.0], "a"), (1, [1.0, 0.0], "a"), (2, [0.0, 1.0], "a"), (3, None, "a"), (3, None, "a")]
+    found = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string"))
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found.collect()) == [(1, 1, 1), (1, 1, 1), (2, 0, 2), (3, 0, 3), (3, 0, 3)]

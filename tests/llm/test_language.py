@@ -70,3 +70,12 @@ def test_held_out_accuracy_and_odd_texts(spark):
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
     assert language.identify(docs, language.train(docs)).first().lang_pred == "und"
+
+
+def test_clashing_columns_empty_tables_and_long_texts(spark):
+    rows = [(n, "ein langer Satz " * 5, "de", "x") for n in range(20)] + [(99, "ein Satz " * 150_000, None, "x")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, language string")
+    trees = language.train(documents)
+    found = {r.doc_id: r.lang_pred for r in language.identify(documents, trees).collect()}
+    assert set(found.values()) == {"de"} and len(found) == 21
+    assert language.identify(documents.limit(0), trees).count() == 0

@@ -53,3 +53,12 @@ def test_sources_come_near_their_targets(spark):
 
 def test_empty_table(spark):
     assert mixing.mix(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_documents_without_an_id_and_clashing_columns(spark):
+    rows = [(None, f"{'w ' * n}", "a", n) for n in range(1, 40)] + [(n, "w " * 20, "b", n) for n in range(100, 130)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int")
+    mixed = mixing.mixed_documents(documents)
+    assert mixed.columns == documents.columns
+    taken = Counter(r.copies for r in mixed.collect() if r.doc_id is None)
+    assert sum(taken[n] * n for n in range(1, 40)) == pytest.approx((780 + 600) / 3, abs=40)

@@ -4,7 +4,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
 from sensorlake.llm import quality
+from sensorlake.llm.text import text_bytes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -71,3 +76,23 @@ def test_without_labels_only_the_counts_decide(spark):
     docs = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(60))), (2, "short")], "doc_id long, text string")
     model = quality.train(docs, spark.createDataFrame([], "doc_id long, quality int"))
     assert {r.doc_id: r.kept for r in quality.verdicts(docs, model).collect()} == {1: True, 2: False}
+
+
+def test_a_text_is_judged_alone():
+    """Neighbours in a batch add nothing to a text's probability."""
+    draw = np.random.default_rng(3)
+    model = quality.QualityModel(draw.standard_normal(2 * quality.BUCKETS), 1.0, 0.0)
+    texts = ["a text", "b", "", "é", "many words in a text", None]
+    alone = [model.probability(*text_bytes(pa.array([t], pa.string())))[0] for t in texts]
+    for order in (range(6), reversed(range(6))):
+        order = list(order)
+        found = model.probability(*text_bytes(pa.array([texts[i] for i in order])))
+        assert found == pytest.approx([alone[i] for i in order], abs=1e-12)
+
+
+def test_empty_tables_and_long_texts(spark):
+    documents = spark.createDataFrame([(1, "some words " * 120_000)], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    model = quality.train(documents.limit(0), labels)
+    assert quality.verdicts(documents.limit(0), model).count() == 0
+    assert quality.verdicts(documents, model).first().n_words == 240_000

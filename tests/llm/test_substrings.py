@@ -62,3 +62,13 @@ def test_shortened_documents_keep_their_columns(spark):
 
 def test_empty_table(spark):
     assert substrings.removal_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_that_share_an_id_and_long_texts(spark):
+    passage = " ".join(f"passage{n}" for n in range(60))
+    filler = " ".join(f"filler{n}" for n in range(150_000))
+    texts = [f"one {passage} end", f"another text {passage}", "short", f"{filler} {passage}"]
+    documents = spark.createDataFrame([(7, t, 1) for t in texts], "doc_id long, text string, repeated_runs int")
+    kept = substrings.without_repeats(documents)
+    assert kept.columns == documents.columns
+    assert sorted(len(r.text) for r in kept.collect()) == sorted(len(t) - (len(passage) + 1) * (passage in t) for t in texts)
