@@ -30,7 +30,7 @@ from sensorlake.session import table_path, use_utc
 CUT_BITS = 0
 HASHED_BYTES = 8
 #: Memory for the chunks that a task remembers; beyond it, it keeps those of the texts it is at.
-REMEMBERED_BYTES = 48 << 20
+REMEMBERED_BYTES = 16 << 20
 #: Kinds of joins that a task remembers.
 REMEMBERED_JOINS = 100_000
 #: Chunks given to the tokenizer at once; its results take some hundred times their text.

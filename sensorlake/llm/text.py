@@ -6,6 +6,7 @@ tab, form feed and carriage return.  All functions treat null as empty text.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -43,6 +44,14 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         row = end
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system; a Python worker lives on after its task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def map_texts(
     docs: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, column: str = "text"
 ) -> DataFrame:
@@ -54,6 +63,7 @@ def map_texts(
         for batch in batches:
             for part in slices(batch, column):
                 yield function(part)
+        give_back_memory()
 
     return docs.mapInArrow(run, schema)
 
