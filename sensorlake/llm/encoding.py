@@ -73,14 +73,14 @@ class Parts:
 class ChunkEncoder:
     """Encodes and, unless told not to, decodes texts exactly as the tokenizer does, chunk by chunk."""
 
-    def __init__(self, tokenizer_json: str, cut_bits: int = CUT_BITS, decodes: bool = True):
+    def __init__(self, tokenizer_json: str, cut_bits: int = CUT_BITS, decodes: bool = True, remembered: int = REMEMBERED_BYTES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.cut_bits, self.decodes = cut_bits, decodes
+        self.cut_bits, self.decodes, self.remembered = cut_bits, decodes, remembered
         self.glue = b" " if self.tokenizer.decoder is None else b""
         self.forget()
         self.joins: dict[int, bool] = {}
@@ -132,7 +132,7 @@ class ChunkEncoder:
 
     def _remembered(self, pieces: pa.Array) -> np.ndarray:
         """The numbers of distinct pieces among the remembered chunks; new ones are encoded."""
-        if self.held > REMEMBERED_BYTES:
+        if self.held > self.remembered:
             self.forget()
         known = pc.index_in(pieces, self.chunks)
         new = pieces.filter(pc.is_null(known))
@@ -155,7 +155,8 @@ class ChunkEncoder:
         which = self._remembered(chunks.dictionary)[chunks.indices.to_numpy()]
         rows = np.searchsorted(cuts, offsets)
         repaired = self._repaired(data, cuts, ends[1:], rows, hashes)
-        ids, texts = (parts.taken(which).joined(rows) for parts in (self.ids, self.texts))
+        ids = self.ids.taken(which).joined(rows)
+        texts = self.texts.taken(which).joined(rows) if self.decodes else [b""] * len(ids)
         if self.glue:
             texts = [text[: -len(self.glue)] for text in texts]
         return [repaired.get(row) or own for row, own in enumerate(zip(ids, texts, strict=True))]
@@ -221,15 +222,17 @@ class ChunkEncoder:
         return joined, self._decoded([np.frombuffer(joined, "<u4").tolist()])[0]
 
 
-_ENCODERS: dict[tuple[str, int, bool], ChunkEncoder] = {}
+_ENCODERS: dict[tuple, ChunkEncoder] = {}
 
 
-def encoder(tokenizer_json: str, cut_bits: int = CUT_BITS, decodes: bool = True) -> ChunkEncoder:
+def encoder(
+    tokenizer_json: str, cut_bits: int = CUT_BITS, decodes: bool = True, remembered: int = REMEMBERED_BYTES
+) -> ChunkEncoder:
     """This process's encoder for a tokenizer, with what it remembers; the last one used, so that memory stays bounded."""
-    key = hashlib.sha256(tokenizer_json.encode()).hexdigest(), cut_bits, decodes
+    key = hashlib.sha256(tokenizer_json.encode()).hexdigest(), cut_bits, decodes, remembered
     if key not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[key] = ChunkEncoder(tokenizer_json, cut_bits, decodes)
+        _ENCODERS[key] = ChunkEncoder(tokenizer_json, cut_bits, decodes, remembered)
     return _ENCODERS[key]
 
 

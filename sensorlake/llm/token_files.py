@@ -34,6 +34,8 @@ MIN_PAIR_COUNT = 24
 #: Each round replaces many pairs at once, and each takes one look at the sequence.
 MAX_ROUNDS = 3
 SYMBOLS = 1 << 16
+#: Memory for the chunks that a task remembers; most of its time goes into encoding those it has not met.
+REMEMBERED_BYTES = 64 << 20
 
 
 def compress(ids: np.ndarray, starts: np.ndarray, vocabulary: int) -> bytes:
@@ -121,7 +123,7 @@ def write_token_files(documents: DataFrame, tokenizer_json: str, path: str, end_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        coder, part, shard = encoder(shared.value, decodes=False), TaskContext.get().partitionId(), 0
+        coder, part, shard = encoder(shared.value, decodes=False, remembered=REMEMBERED_BYTES), TaskContext.get().partitionId(), 0
         vocabulary, end = coder.tokenizer.get_vocab_size(), np.array([end_id], "<u4").tobytes()
         if vocabulary > SYMBOLS:
             raise ValueError(f"token files hold vocabularies of up to {SYMBOLS} ids")

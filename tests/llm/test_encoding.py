@@ -63,9 +63,8 @@ def test_colliding_words_have_their_own_tokens():
     assert encoder.encode(*text_bytes(pa.array(texts))) == [encoder.whole(t) for t in texts]
 
 
-def test_remembered_chunks_stay_within_their_memory(monkeypatch):
-    monkeypatch.setattr(encoding, "REMEMBERED_BYTES", 100_000)
-    encoder = encoding.ChunkEncoder(encoding.read_tokenizer("word_bpe_49k.json"))
+def test_remembered_chunks_stay_within_their_memory():
+    encoder = encoding.ChunkEncoder(encoding.read_tokenizer("word_bpe_49k.json"), remembered=100_000)
     for part in range(20):
         texts = [" ".join(f"w{part}x{n}" for n in range(size)) for size in (5, 100)]
         assert encoder.encode(*text_bytes(pa.array(texts))) == [encoder.whole(t) for t in texts]
