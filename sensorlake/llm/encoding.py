@@ -242,16 +242,19 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-def encoded_texts(documents: DataFrame, tokenizer_json: str, cut_bits: int = CUT_BITS) -> DataFrame:
+def encoded_texts(
+    documents: DataFrame, tokenizer_json: str, cut_bits: int = CUT_BITS, remembered: int = REMEMBERED_BYTES
+) -> DataFrame:
     """Per document its doc_id, n_tokens, and the SHA-256 of its ids and of the text decoded from them.
 
     Ids are hashed as little-endian unsigned 32-bit integers.  Null counts as
-    empty text, which has no tokens.  Repeated rows each get a row.
+    empty text, which has no tokens.  Repeated rows each get a row.  Each task
+    remembers chunks in ``remembered`` bytes; more of them save encoding time.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def digested(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = encoder(shared.value, cut_bits).encode(*text_bytes(batch.column("text")))
+        found = encoder(shared.value, cut_bits, remembered=remembered).encode(*text_bytes(batch.column("text")))
         digests = [pa.array([hashlib.sha256(x[i]).hexdigest() for x in found], pa.string()) for i in (0, 1)]
         sizes = pa.array([len(x) // 4 for x, _ in found], pa.int64())
         return pa.record_batch([batch.column("doc_id"), sizes, *digests], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
@@ -263,4 +266,5 @@ def encoded_texts(documents: DataFrame, tokenizer_json: str, cut_bits: int = CUT
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode every text of the ``documents`` table with the lower-case word tokenizer."""
     use_utc(spark)
-    return encoded_texts(spark.read.parquet(table_path(tables_dir, "documents")), read_tokenizer("word_bpe_49k.json"))
+    documents = spark.read.parquet(table_path(tables_dir, "documents"))
+    return encoded_texts(documents, read_tokenizer("word_bpe_49k.json"), remembered=64 << 20)
