@@ -1,9 +1,11 @@
 """WARC archives: write page captures with revisits for equal payloads, read them back, and index them.
 
 Archives are gzip files of WARC 1.1 records, written and read by Spark's own
-sources, so they can lie in any store.  The index orders all captures by URL
-key and time: every archive gives one sorted run, key ranges of all runs go to
-one task each, and there a loser tree merges them.
+sources, so they can lie in any store.  A reader holds one record at a time,
+however long its archive is.  The index orders all captures by URL key and
+time: every archive gives one sorted run, key ranges of all runs go to one task
+each, and there a loser tree merges them.  There are as many ranges as keep
+each within a bounded number of captures.
 """
 
 from __future__ import annotations
@@ -11,19 +13,26 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-import zlib
 from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.text import map_texts, stored, text_bytes
+from sensorlake.llm.text import BATCH_BYTES, map_texts, stored, text_bytes
 from sensorlake.session import fresh_dir, ship_library, table_path, use_utc
 
 #: Records with equal payloads of at least this many bytes are stored once.
 MIN_REVISIT_BYTES = 0
+#: Records that an archive holds at most.
+ARCHIVE_RECORDS = 50_000
+#: Captures that a key range of the index holds, about.
+RANGE_CAPTURES = 100_000
+#: What ends a record's headers, and a record.
+END = "\r\n\r\n"
 #: The capture time of pages that come without ``captured_at``.
 UNKNOWN_TIME = "1970-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -31,6 +40,7 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CAPTURES = ("url_key string, captured_at string, page_id long, payload_bytes long, payload_digest string, "
              "record_type string, refers_to long, archive string")
 _NAMES = [c.split()[0] for c in _CAPTURES.split(", ")]
+_ORDER = ["url_key", "captured_at", "page_id"]
 
 
 def _sha1(payload: bytes | memoryview) -> str:
@@ -54,7 +64,9 @@ def _record_id(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:uuid:00000000-0000-8000-"), F.substring(digits, 1, 4), F.lit("-"), F.substring(digits, 5, 12), F.lit(">"))
 
 
-def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> None:
+def write_archives(
+    pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REVISIT_BYTES, archive_records: int = ARCHIVE_RECORDS
+) -> None:
     """Write one record per page (page_id, url, html and, if there is one, captured_at) to a new folder.
 
     Of pages with equal html, that with the largest page_id is the response and
@@ -78,24 +90,37 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REV
         F.concat(F.lit("Content-Length: "), F.octet_length("block")),
     )
     # Two line ends close a record, so they are what separates the writer's rows.
-    records = rows.withColumn("block", block).select(F.concat(header, F.lit("\r\n\r\n"), "block").alias("value"))
-    records.write.mode("errorifexists").option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
-
-
-def records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and block of each record of a gzip archive, by the lengths that the headers give."""
-    unpacker, data, at = zlib.decompressobj(31), b"", 0
-    while archive:
-        data += unpacker.decompress(archive)
-        archive = unpacker.unused_data
-        unpacker = zlib.decompressobj(31)
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        lines = data[at:end].decode().split("\r\n")[1:]
-        headers = dict(line.split(": ", 1) for line in lines)
-        at = end + 4 + int(headers["Content-Length"])
-        yield headers, data[end + 4 : at]
-        at += 4
+    records = rows.withColumn("block", block).select(F.concat(header, F.lit(END), "block").alias("value"))
+    writer = records.write.mode("errorifexists").option("maxRecordsPerFile", archive_records)
+    writer.option("lineSep", END).option("compression", "gzip").text(path)
+
+
+def records(parts: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers and block of each record, by the lengths that the headers give; an archive's bytes come in parts of any size.
+
+    Of a last record that is cut short, the block is what is left of it.
+    """
+    data, headers, size, end = bytearray(), None, 0, END.encode()
+    for part in parts:
+        data += part
+        while True:
+            if headers is None:
+                at = data.find(end)
+                if at < 0:
+                    break
+                lines = data[:at].decode().split("\r\n")[1:]
+                del data[: at + len(end)]
+                if at == 0:  # only an empty line
+                    continue
+                headers = dict(line.split(": ", 1) for line in lines)
+                size = int(headers["Content-Length"])
+            if len(data) < size + len(end):
+                break
+            yield headers, bytes(data[:size])
+            del data[: size + len(end)]
+            headers = None
+    if headers is not None:
+        yield headers, bytes(data[:size])
 
 
 def _page_of(record_id: str | None) -> int | None:
@@ -124,24 +149,26 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
     is raised if its headers differ.  A revisit has no payload, only headers.
     """
     ship_library(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+    def capture(archive: str, headers: dict[str, str], block: bytes) -> tuple:
+        head, _, payload = block.partition(END.encode())
+        http = dict(x.split(": ", 1) for x in head.decode().split("\r\n")[1:])
+        size, digest = int(http["Content-Length"]), headers["WARC-Payload-Digest"].removeprefix("sha1:")
+        if headers["WARC-Type"] == "response" and (size, digest) != (len(payload), _sha1(payload)):
+            raise ValueError(f"the payload of record {headers.get('WARC-Record-ID')} differs from its headers")
+        return (url_key(headers.get("WARC-Target-URI")), headers["WARC-Date"], _page_of(headers.get("WARC-Record-ID")),
+                size, digest, headers["WARC-Type"], _page_of(headers.get("WARC-Refers-To")), archive)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch.column("path"), batch.column("content"), strict=True):
-                found = []
-                for headers, block in records(content.as_py()):
-                    head, _, payload = block.partition(b"\r\n\r\n")
-                    http = dict(x.split(": ", 1) for x in head.decode().split("\r\n")[1:])
-                    size, digest = int(http["Content-Length"]), headers["WARC-Payload-Digest"].removeprefix("sha1:")
-                    if headers["WARC-Type"] == "response" and (size, digest) != (len(payload), _sha1(payload)):
-                        raise ValueError(f"the payload of record {headers.get('WARC-Record-ID')} differs from its headers")
-                    found.append((url_key(headers.get("WARC-Target-URI")), headers["WARC-Date"], _page_of(headers.get("WARC-Record-ID")),
-                                  size, digest, headers["WARC-Type"], _page_of(headers.get("WARC-Refers-To")), name.as_py()))
-                found.sort(key=capture_order)
-                yield _batch(found)
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
-    return files.select("path", "content").mapInArrow(run, _CAPTURES)
+        rows = (row for b in batches for row in zip(b.column("archive").to_pylist(), b.column("part").to_pylist(), strict=True))
+        for archive, parts in groupby(rows, itemgetter(0)):
+            yield from _batches(capture(archive, *record) for record in records(part + END.encode() for _, part in parts))
+
+    # Spark reads a gzip file from its start to its end in one task, here in parts that end where a record may end.
+    files = spark.read.option("pathGlobFilter", "*.gz").option("lineSep", END).text(path)
+    parts = files.select(F.col("_metadata.file_path").alias("archive"), F.col("value").cast("binary").alias("part"))
+    return parts.mapInArrow(run, _CAPTURES).sortWithinPartitions("archive", *_ORDER)
 
 
 _SCHEMA = pa.schema([(n, pa.int64() if " long" in c else pa.string()) for n, c in zip(_NAMES, _CAPTURES.split(", "), strict=True)])
@@ -151,6 +178,12 @@ def _batch(captures: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch([pa.array([c[i] for c in captures], f.type) for i, f in enumerate(_SCHEMA)], schema=_SCHEMA)
 
 
+def _batches(captures: Iterable[tuple], rows: int = 10_000) -> Iterator[pa.RecordBatch]:
+    captures = iter(captures)
+    while part := list(islice(captures, rows)):
+        yield _batch(part)
+
+
 def capture_order(capture: tuple) -> tuple:
     """URL key, time, page id; null ids first."""
     return capture[0], capture[1], capture[2] is not None, capture[2] or 0
@@ -192,10 +225,12 @@ class LoserTree:
             self.winner = run
 
 
-def capture_histories(captures: DataFrame) -> DataFrame:
+def capture_histories(captures: DataFrame, range_captures: int = RANGE_CAPTURES) -> DataFrame:
     """All captures in order of URL key, time and page id, over partitions as within them.
 
-    Ranges are cut within a URL's history too, so none is too long for a task.
+    Ranges are cut within a URL's history too, and their number follows from
+    that of the captures, so none is too long for a task.  ``captures`` is read
+    more than once and should be stored.
     """
     ship_library(captures.sparkSession)
 
@@ -204,12 +239,13 @@ def capture_histories(captures: DataFrame) -> DataFrame:
         for batch in batches:
             for row in zip(*(batch.column(c).to_pylist() for c in _NAMES), strict=True):
                 runs.setdefault(row[-1], []).append(row)
-        ordered = list(LoserTree(runs[name] for name in sorted(runs)))
-        yield _batch(ordered)
+        yield from _batches(LoserTree(runs[name] for name in sorted(runs)))
 
-    order = ["url_key", "captured_at", "page_id"]
+    spark = captures.sparkSession
+    ranges = max(spark.sparkContext.defaultParallelism, -(-captures.count() // range_captures))
     # The sort by run restores each run's order, which the shuffle does not promise to keep.
-    return captures.repartitionByRange(*order).sortWithinPartitions("archive", *order).mapInArrow(merged, _CAPTURES)
+    cut = captures.repartitionByRange(ranges, *_ORDER, "archive")
+    return cut.sortWithinPartitions("archive", *_ORDER).mapInArrow(merged, _CAPTURES)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import random
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from sensorlake.llm import web_archive
 
@@ -46,6 +47,30 @@ def test_damaged_payloads_are_refused(spark, tmp_path, damaged):
         web_archive.read_captures(spark, f"{tmp_path}/damaged").collect()
 
 
+def test_small_bounds_give_the_same_index(spark, tmp_path):
+    """Many archives and key ranges; one page was captured often.  The pages are made up for the test."""
+    rows = [(i, "http://a.example/" if i % 3 else f"http://b.example/{i}", HTML[i % len(HTML)]) for i in range(200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2)
+    indexes = []
+    for archive_records, range_captures in [(1000, 1000), (7, 20)]:
+        path = f"{tmp_path}/{archive_records}"
+        web_archive.write_archives(pages, path, archive_records=archive_records)
+        captures = web_archive.read_captures(spark, path)
+        assert max(r["count"] for r in captures.groupBy("archive").count().collect()) <= archive_records
+        index = web_archive.capture_histories(captures, range_captures)
+        ranges = index.groupBy(F.spark_partition_id()).count().collect()
+        indexes.append(index.drop("archive").collect())
+    assert len(ranges) > 5 and max(r["count"] for r in ranges) < 60
+    assert indexes[0] == indexes[1]
+
+
+@given(st.lists(st.binary(max_size=9) | st.sampled_from([b"\r\n", b"\r\n\r\n", b"x\r\n"])), st.integers(1, 40))
+def test_records_are_found_in_parts_of_any_size(blocks, size):
+    archive = b"".join(b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(b), b) for b in blocks)
+    parts = [archive[i : i + size] for i in range(0, len(archive), size)]
+    assert [block for _, block in web_archive.records(parts)] == blocks
+
+
 def test_empty_table(spark, tmp_path):
     web_archive.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{tmp_path}/none")
     assert web_archive.capture_histories(web_archive.read_captures(spark, f"{tmp_path}/none")).count() == 0
