@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +19,6 @@ from sensorlake.plans.outputs import write_parquet
 from sensorlake.session import use_utc
 from sensorlake.sources.payloads import (
     decode_with_outcome,
-    distinct_messages,
     rejected_messages,
     valid_reading,
     valid_readings,
@@ -91,19 +89,15 @@ def replay_topic_summary(
     ``deduplicate=False`` to skip that shuffle.
     """
     use_utc(spark)
-    # Decode and de-duplicate once; both outputs read the classified rows.
-    # Valid rows carry no payload text, so the shuffle and the persisted frame
-    # stay narrow.  Persisted blocks lost with an executor are recomputed.
-    outcomes = distinct_messages(
-        decode_with_outcome(read_table(spark, tables_dir, "sensor_messages")), deduplicate
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_parquet(rejected_messages(outcomes, False), spark, quarantine_dir, "topic_rejects")
-        dim = read_table(spark, tables_dir, "device_types")
-        summary = summarize_windows(lookup_type_names(valid_readings(outcomes, False), dim), window=window)
-        return write_parquet(summary, spark, out_dir, "topic_summary")
-    finally:
-        outcomes.unpersist()
+    # Decoded once and written to shared storage, where both outputs read the
+    # columns they need: only the few rejects are de-duplicated with their text,
+    # and a lost executor takes no decoded rows with it.
+    decoded = decode_with_outcome(read_table(spark, tables_dir, "sensor_messages")).filter("decoded")
+    outcomes = write_parquet(decoded, spark, None, "topic_outcomes")
+    write_parquet(rejected_messages(outcomes, deduplicate), spark, quarantine_dir, "topic_rejects")
+    dim = read_table(spark, tables_dir, "device_types")
+    summary = summarize_windows(lookup_type_names(valid_readings(outcomes, deduplicate), dim), window=window)
+    return write_parquet(summary, spark, out_dir, "topic_summary")
 
 
 # SQL form of the per-minute summary, over views named ``readings`` and ``device_types``.

@@ -8,21 +8,23 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+#: Setting for the number of state partitions that new streaming queries get.
+STATE_PARTITIONS = "spark.sensorlake.statePartitions"
+DEFAULT_STATE_PARTITIONS = 16
+
+
 @contextlib.contextmanager
-def state_partitions_for_cores(spark: SparkSession):
-    """Start queries with at most one state partition per core.
+def state_partitions(spark: SparkSession):
+    """Start queries with the number of state partitions that the session names.
 
-    A stateful query fixes its state partition count (the shuffle partition
-    setting) when its checkpoint is created, and every partition of every
-    stateful operator commits once per micro-batch.  More partitions than cores
-    only adds commits, so new queries are started with
-    ``min(spark.sql.shuffle.partitions, default parallelism)``; the session
-    setting is restored afterwards.
+    A checkpoint keeps that number for good, so it must suit the stream, not
+    the executors that happen to run when the query first starts.  Every
+    partition of every stateful operator commits once per micro-batch, which
+    is why it is set apart from the batch jobs' shuffle partitions.
     """
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
-    cores = spark.sparkContext.defaultParallelism
-    spark.conf.set(key, str(min(int(before), max(cores, 1))))
+    spark.conf.set(key, spark.conf.get(STATE_PARTITIONS, str(DEFAULT_STATE_PARTITIONS)))
     try:
         yield
     finally:
@@ -37,7 +39,7 @@ def run_available(writer: DataStreamWriter, timeout_s: float | None = None) -> S
     closes (and emits) the last complete windows.
     """
     spark = SparkSession.active()
-    with state_partitions_for_cores(spark):
+    with state_partitions(spark):
         query = writer.trigger(processingTime="0 seconds").start()
     try:
         query.processAllAvailable()
@@ -56,7 +58,7 @@ def run_all_available(writers: list[DataStreamWriter]) -> list[StreamingQuery]:
     The queries share the cluster while each waits on its own state commits,
     instead of running one after another.
     """
-    with state_partitions_for_cores(SparkSession.active()):
+    with state_partitions(SparkSession.active()):
         queries = [w.trigger(processingTime="0 seconds").start() for w in writers]
     try:
         for _ in range(2):

@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[4]")
         .appName("sensorlake-tests")
         .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.sensorlake.statePartitions", "4")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", root)
