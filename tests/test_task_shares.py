@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from test_live_streams import Feed, drain, start
 
 from sensorlake.schemas import SENSOR_MESSAGES
-from sensorlake.streaming import window_apply
+from sensorlake.streaming import window_apply, written
 
 AT = dt.datetime(2026, 3, 2, 12, 0)
 PAYLOAD = f'{{"type_id": 1, "event_time": "{AT}", "temperature": 20, "humidity": 50}}'
@@ -48,3 +48,12 @@ def test_copies_in_a_closed_window_reach_user_code_once(spark, tmp_path):
 
     schema = spark.createDataFrame([], "n long").schema
     assert [r.n for r in window_apply.stream_window_apply(spark, str(tmp_path), None, count, schema).collect()] == [3]
+
+
+def test_a_large_micro_batch_is_written_by_more_tasks_than_state_has(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(written, "TASK_MESSAGES", 2)
+    n = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    written.write_new_messages(messages(spark, n).select("topic_partition", "msg_offset"), 0, str(tmp_path))
+    rows = spark.read.parquet(*written.batch_folders(spark, str(tmp_path)).values())
+    assert rows.count() == n
+    assert len(rows.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
