@@ -13,10 +13,9 @@ from sensorlake.sources.payloads import (
     distinct_messages,
     json_object_fields,
     rejected_messages,
-    spread_for_decoding,
     unparsable_messages,
 )
-from sensorlake.sources.tables import read_table
+from sensorlake.sources.tables import read_table, table_tasks
 
 
 def decode_json_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,10 +40,11 @@ def unparsable_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payload_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which fields the payloads carry, with which JSON types, in how many messages, and from when to when."""
     use_utc(spark)
-    messages = spread_for_decoding(read_table(spark, tables_dir, "sensor_messages"))
-    fields = F.array_distinct(json_object_fields(F.col("payload"))).alias("fields")
-    found = distinct_messages(messages.select("topic_partition", "msg_offset", "broker_time", fields))
-    each = found.select("broker_time", F.inline("fields"))
+    messages = read_table(spark, tables_dir, "sensor_messages").select("topic_partition", "msg_offset", "broker_time", "payload")
+    # Copies are told by sorting, so each task gets a bounded share, and texts, which are smaller than their lists of fields.
+    dealt = messages.repartition(table_tasks(spark, tables_dir, "sensor_messages"), "topic_partition", "msg_offset")
+    fields = F.array_distinct(json_object_fields(F.col("payload")))
+    each = distinct_messages(dealt).select("broker_time", F.inline(fields))
     return each.groupBy("field", "json_type").agg(
         F.count("*").alias("n_messages"), F.min("broker_time").alias("first_seen"), F.max("broker_time").alias("last_seen")
     )

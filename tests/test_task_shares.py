@@ -5,7 +5,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 from test_live_streams import Feed, drain, start
 
+from sensorlake.plans import messages as message_jobs
 from sensorlake.schemas import SENSOR_MESSAGES
+from sensorlake.sources import tables
 from sensorlake.streaming import window_apply, written
 
 AT = dt.datetime(2026, 3, 2, 12, 0)
@@ -57,3 +59,13 @@ def test_a_large_micro_batch_is_written_by_more_tasks_than_state_has(spark, tmp_
     rows = spark.read.parquet(*written.batch_folders(spark, str(tmp_path)).values())
     assert rows.count() == n
     assert len(rows.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_tasks_follow_the_size_of_the_stored_table(spark, tmp_path, monkeypatch):
+    messages(spark, 100).write.parquet(str(tmp_path / "sensor_messages.parquet"))
+    assert tables.table_tasks(spark, str(tmp_path), "sensor_messages") == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(tables, "TASK_BYTES", 100)
+    tasks = tables.table_tasks(spark, str(tmp_path), "sensor_messages")
+    assert tasks > spark.sparkContext.defaultParallelism
+    plan = message_jobs.payload_field_inventory(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert f", {tasks}" in plan
