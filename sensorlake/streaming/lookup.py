@@ -66,9 +66,10 @@ def load_snapshot(spark: SparkSession, root: str, version: int) -> DataFrame:
     return spark.read.schema(DEVICE_TYPES).parquet(f"{root}/version={version}")
 
 
-def valid_message_readings(messages: DataFrame) -> DataFrame:
-    """Valid readings decoded from a message stream; ``lookup_writer`` drops copies of a message."""
-    decoded = decode_payload_columns(messages.select("topic_partition", "msg_offset", "broker_time", "payload"))
+def valid_message_readings(messages: DataFrame, spread: int | None = None) -> DataFrame:
+    """Valid readings decoded from a message stream, over ``spread`` tasks; ``lookup_writer`` drops copies of a message."""
+    src = messages.select("topic_partition", "msg_offset", "broker_time", "payload")
+    decoded = decode_payload_columns(src.repartition(spread) if spread else src)
     return decoded.filter(F.col("decoded") & valid_reading()).select(
         "topic_partition", "msg_offset", "broker_time", *READING_FIELDS
     )

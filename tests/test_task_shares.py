@@ -8,7 +8,7 @@ from test_live_streams import Feed, drain, start
 from sensorlake.plans import messages as message_jobs
 from sensorlake.schemas import SENSOR_MESSAGES
 from sensorlake.sources import tables
-from sensorlake.streaming import window_apply, written
+from sensorlake.streaming import lookup, window_apply, written
 
 AT = dt.datetime(2026, 3, 2, 12, 0)
 PAYLOAD = f'{{"type_id": 1, "event_time": "{AT}", "temperature": 20, "humidity": 50}}'
@@ -69,3 +69,7 @@ def test_tasks_follow_the_size_of_the_stored_table(spark, tmp_path, monkeypatch)
     assert tasks > spark.sparkContext.defaultParallelism
     plan = message_jobs.payload_field_inventory(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
     assert f", {tasks}" in plan
+
+
+def test_lookup_decodes_over_the_given_tasks(spark):
+    assert lookup.valid_message_readings(messages(spark, 20).coalesce(1), 5).rdd.getNumPartitions() == 5
