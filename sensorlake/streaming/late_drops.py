@@ -46,12 +46,12 @@ class LateDropLog(StreamingQueryListener):
         return spark.createDataFrame(rows, "batch_id long, input_rows long, dropped_rows long")
 
 
-def run_summary(messages: DataFrame, dimension: DataFrame, base: str) -> str:
+def run_summary(messages: DataFrame, dimension: DataFrame, base: str, spread: int | None = None) -> str:
     """Run the streaming summary over the messages available now, into folders under ``base``; the query's id.
 
-    A later call with the same
+    Messages are decoded over ``spread`` tasks.  A later call with the same
     ``base`` goes on where this one stopped, with the same id.
     """
-    summary = summarize_message_stream(messages, dimension).drop("value")
+    summary = summarize_message_stream(messages, dimension, spread=spread).drop("value")
     writer = summary.writeStream.outputMode("append").format("parquet").option("path", f"{base}/out")
     return str(run_available(writer.option("checkpointLocation", f"{base}/checkpoint")).id)
