@@ -81,7 +81,7 @@ def needed_delays(readings: DataFrame, window_seconds: int = 60) -> DataFrame:
     window_end = F.window("event_time", f"{window_seconds} seconds")["end"]
     behind = F.unix_micros("prior_max") - F.unix_micros(window_end)
     delay = F.when(behind >= 0, F.floor(behind / 1_000_000) + 1).otherwise(F.lit(0)).cast("long")
-    counts = prior_event_time(readings).groupBy(delay.alias("delay_seconds")).agg(F.count("*").alias("n_readings"))
+    counts = prior_event_time(readings.select(*ARRIVAL_ORDER, "event_time")).groupBy(delay.alias("delay_seconds")).agg(F.count("*").alias("n_readings"))
     # One row per delay that occurs; ordered by one task.
     longer = Window.orderBy("delay_seconds").rowsBetween(1, Window.unboundedFollowing)
     return counts.withColumn("late_readings", F.coalesce(F.sum("n_readings").over(longer), F.lit(0)))

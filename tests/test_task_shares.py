@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 from test_live_streams import Feed, drain, start
 
+from sensorlake.operators.arrival import needed_delays
 from sensorlake.plans import messages as message_jobs
 from sensorlake.schemas import SENSOR_MESSAGES
 from sensorlake.sources import tables
@@ -73,3 +74,9 @@ def test_tasks_follow_the_size_of_the_stored_table(spark, tmp_path, monkeypatch)
 
 def test_lookup_decodes_over_the_given_tasks(spark):
     assert lookup.valid_message_readings(messages(spark, 20).coalesce(1), 5).rdd.getNumPartitions() == 5
+
+
+def test_delay_study_stores_only_times_and_keys(spark):
+    readings = messages(spark, 5).withColumns({"event_time": F.col("broker_time"), "temperature": F.lit(1.0)})
+    files = needed_delays(readings).inputFiles()
+    assert "temperature" not in spark.read.parquet(*files).columns
