@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.text import RollingHash, map_texts, text_bytes, word_spans
+from sensorlake.llm.text import IN_WORD, RollingHash, map_texts, text_bytes, word_spans
 from sensorlake.session import table_path, use_utc
 
 #: A cut needs this many low bits of the rolling hash clear.  0 cuts at every place: longer chunks repeat
@@ -33,11 +33,17 @@ HASHED_BYTES = 8
 REMEMBERED_BYTES = 16 << 20
 #: Kinds of joins that a task remembers.
 REMEMBERED_JOINS = 100_000
-#: Chunks given to the tokenizer at once; its results take some hundred times their text.
-ENCODED_AT_ONCE = 4096
+#: Chunks given to the tokenizer at once; its results take some hundred times their text, and few of them stay in the
+#: processor's cache.
+ENCODED_AT_ONCE = 64
 
 _ASCII_WORD = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
 _ASCII_MARK = np.array([32 < b < 127 and not chr(b).isalnum() for b in range(256)])
+_STOP = np.array([chr(b) in ",.;:!?" for b in range(256)])
+#: The first byte of À to ÿ, which are all visible.
+_LATIN = 0xC3
+#: All letters as one, all digits as another, and other bytes as they are.
+_ALIKE = np.array([b if b < 128 and not chr(b).isalnum() else ord("0" if chr(b) in "0123456789" else "a") for b in range(256)], np.uint64)
 
 
 @dataclass
@@ -76,12 +82,20 @@ class ChunkEncoder:
     def __init__(self, tokenizer_json: str, cut_bits: int = CUT_BITS, decodes: bool = True, remembered: int = REMEMBERED_BYTES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.cut_bits, self.decodes, self.remembered = cut_bits, decodes, remembered
         self.glue = b" " if self.tokenizer.decoder is None else b""
+        #: The bytes that each id stands for, if the tokenizer splits texts before every blank and letter and leaves bytes as they are.
+        self.id_bytes = None
+        splitter = self.tokenizer.pre_tokenizer
+        if not decodes and self.tokenizer.normalizer is None and isinstance(splitter, ByteLevel) and splitter.use_regex:
+            vocabulary = self.tokenizer.get_vocab()
+            self.id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+            self.id_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.forget()
         self.joins: dict[int, bool] = {}
 
@@ -89,11 +103,13 @@ class ChunkEncoder:
         """Start with no remembered chunks."""
         self.chunks = pa.array([], pa.large_binary())
         self.ids, self.texts = Parts.of([]), Parts.of([])
+        #: Hashes of the chunks in ascending order, and the number of the chunk that each belongs to.
+        self.hashes, self.numbers = np.empty(0, np.uint64), np.empty(0, np.int32)
 
     @property
     def held(self) -> int:
         """Bytes of the remembered chunks, their tokens and texts."""
-        return self.chunks.nbytes + self.ids.size + self.texts.size
+        return self.chunks.nbytes + self.ids.size + self.texts.size + self.hashes.nbytes + self.numbers.nbytes
 
     def whole(self, text: str) -> tuple[bytes, bytes]:
         return self._encoded([text])[0]
@@ -112,6 +128,24 @@ class ChunkEncoder:
             found += zip([flat[a:b] for a, b in pairwise(ends)], self._decoded(ids), strict=True)
         return found
 
+    def _encoded_chunks(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
+        """Like ``_encoded``, but a blank and letters are given to the tokenizer as one text with others, if it splits them."""
+        if self.id_bytes is None:
+            return self._encoded(texts)
+        words = [i for i, text in enumerate(texts) if text[0] == " " and text[1:].isalpha()]
+        ids = []
+        for at in range(0, len(words), ENCODED_AT_ONCE):
+            joined = "".join([texts[i] for i in words[at : at + ENCODED_AT_ONCE]])
+            ids += self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids
+        ids = np.array(ids, "<u4")
+        ends = np.cumsum([len(texts[i].encode()) for i in words])
+        ends = np.flatnonzero(np.isin(np.cumsum(self.id_bytes[ids]), ends, kind="table")) * 4 + 4 if words else ends
+        raw, found = ids.tobytes(), dict.fromkeys(range(len(texts)))
+        found.update(zip(words, [(raw[a:b], b"") for a, b in pairwise([0, *ends.tolist()])], strict=True))
+        others = [i for i, pair in found.items() if pair is None]
+        found.update(zip(others, self._encoded([texts[i] for i in others]), strict=True))
+        return list(found.values())
+
     def _cuts(self, data: np.ndarray, offsets: np.ndarray, hashes: RollingHash) -> np.ndarray:
         """Where chunks begin: at texts, at the blank before a word, and at a mark after a letter or digit."""
         starts = word_spans(data, offsets)[0]
@@ -134,16 +168,31 @@ class ChunkEncoder:
         """The numbers of distinct pieces among the remembered chunks; new ones are encoded."""
         if self.held > self.remembered:
             self.forget()
-        known = pc.index_in(pieces, self.chunks)
-        new = pieces.filter(pc.is_null(known))
+        data, bounds = text_bytes(pieces)
+        hashes = RollingHash(data).spans(bounds[:-1], bounds[1:])
+        # In ascending order, as neighbours are then found in the same part of memory.
+        order = np.argsort(hashes)
+        places = np.empty(len(hashes), np.int64)
+        places[order] = np.searchsorted(self.hashes, hashes[order])
+        known = np.full(len(pieces), -1, np.int64)
+        met = np.flatnonzero(np.append(self.hashes, np.uint64(0))[places] == hashes)
+        met = met[places[met] < len(self.hashes)]
+        numbers = self.numbers[places[met]]
+        # Different chunks may have equal hashes.
+        same = pc.equal(self.chunks.take(pa.array(numbers)), pieces.take(pa.array(met))).to_numpy(zero_copy_only=False)
+        known[met[same]] = numbers[same]
+        new = np.flatnonzero(known < 0)
         if len(new):
-            found = self._encoded([piece.decode() for piece in new.to_pylist()])
+            added = pieces.take(pa.array(new))
+            found = self._encoded_chunks([piece.decode() for piece in added.to_pylist()])
             self.ids = self.ids.followed_by(Parts.of([ids for ids, _ in found]))
             self.texts = self.texts.followed_by(Parts.of([text + self.glue if ids else b"" for ids, text in found]))
-            number = pa.array(np.arange(len(self.chunks), len(self.chunks) + len(new)), pa.int32())
-            self.chunks = pa.concat_arrays([self.chunks, new])
-            known = pc.replace_with_mask(known, pc.is_null(known), number)
-        return known.to_numpy()
+            known[new] = np.arange(len(self.chunks), len(self.chunks) + len(new))
+            self.chunks = pa.concat_arrays([self.chunks, added])
+            new = order[known[order] >= len(self.chunks) - len(new)]
+            self.hashes = np.insert(self.hashes, places[new], hashes[new])
+            self.numbers = np.insert(self.numbers, places[new], known[new])
+        return known
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[bytes, bytes]]:
         """For each text its ids as little-endian unsigned 32-bit integers, and their decoded text in UTF-8."""
@@ -169,15 +218,28 @@ class ChunkEncoder:
         join = np.flatnonzero(join)
         if not len(join):
             return {}
-        # The characters next to a join tell its kind: those of the three bytes before it, the first one after, and the next.
-        low, high = np.maximum(cuts[join] - 3, 0), np.minimum(cuts[join] + 2, len(data))
+        # A blank between visible ASCII or Latin characters, or a stop between one and white space, has its kind from the
+        # classes of its neighbours.
+        at = cuts[join]
+        before, first, after = data[at - 1], data[at], data[np.minimum(at + 1, len(data) - 1)]
+        visible = _ASCII_WORD | _ASCII_MARK
+        plain = visible[before] | (before > 127) & (data[at - 2] == _LATIN)
+        plain &= np.where(first == 32, visible[after] | (after == _LATIN), _STOP[first] & ~IN_WORD[after])
+        kinds = _ALIKE[before] << np.uint64(16) | _ALIKE[first] << np.uint64(8) | _ALIKE[after]
+        # For others the characters next to the join tell: those of the three bytes before it, the first one after, and the next.
+        at = at[~plain]
+        low, high = np.maximum(at - 3, 0), np.minimum(at + 2, len(data))
         inner = np.append((data & 0xC0) == 0x80, False)
         for _ in range(3):
             low, high = low - inner[low], high + inner[high]
-        kinds, first, which = np.unique(hashes.spans(low, high), return_index=True, return_inverse=True)
+        kinds[~plain] = hashes.spans(low, high)
+        kinds = pa.array(kinds).dictionary_encode()
+        which, kinds = kinds.indices.to_numpy(), kinds.dictionary.to_pylist()
+        first = np.empty(len(kinds), np.int64)
+        first[which[::-1]] = np.arange(len(which))[::-1]
         if len(self.joins) > REMEMBERED_JOINS:
             self.joins.clear()
-        raw, kinds = data.tobytes(), kinds.tolist()
+        raw = data.tobytes()
         asked, pairs = [], []
         for kind, i in zip(kinds, join[first].tolist(), strict=True):
             if kind not in self.joins:

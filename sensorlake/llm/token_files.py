@@ -51,23 +51,26 @@ def compress(ids: np.ndarray, starts: np.ndarray, vocabulary: int) -> bytes:
         inner = ~firsts[1:]
         # Pairs in a rare bucket are rare themselves; only the others are sorted and counted.
         bucket = (pairs * np.uint32(2654435761)) >> np.uint32(14)
-        often = inner & (np.bincount(bucket[inner], minlength=1 << 18) >= MIN_PAIR_COUNT)[bucket]
+        often = inner & (np.bincount(bucket, minlength=1 << 18) >= MIN_PAIR_COUNT)[bucket]
         at = np.flatnonzero(often)
-        found, which, counts = np.unique(pairs[at], return_inverse=True, return_counts=True)
-        best = np.argsort(-counts, kind="stable")[:room]
+        found = pa.array(pairs[at]).dictionary_encode()
+        which, found = found.indices.to_numpy(), found.dictionary.to_numpy()
+        counts = np.bincount(which, minlength=len(found))
+        best = np.lexsort((found, -counts))[:room]
         best = best[counts[best] >= MIN_PAIR_COUNT]
         if not len(best):
             break
-        rank = np.full(len(found), len(found), np.int64)
+        rank = np.full(len(found), len(found), np.int32)
         rank[best] = np.arange(len(best))
         chosen = rank[which] < len(best)
         at, rank = at[chosen], rank[which[chosen]]
         # Of overlapping pairs the more frequent one wins, the first among equals.
-        order = np.full(len(sequence) + 1, len(found), np.int64)
+        order = np.full(len(sequence) + 1, len(found), np.int32)
         order[at + 1] = rank
         wins = (rank < order[at]) & (rank <= order[at + 2])
         at, rank = at[wins], rank[wins]
-        used, rank = np.unique(rank, return_inverse=True)
+        wanted = np.bincount(rank, minlength=len(best)) > 0
+        used, rank = np.flatnonzero(wanted), (np.cumsum(wanted) - 1)[rank]
         rules = found[best[used]]
         rounds.append(known)
         left.append(rules >> np.uint32(16))

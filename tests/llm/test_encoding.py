@@ -44,6 +44,18 @@ def test_joins_before_wide_blanks_do_not_depend_on_earlier_texts(name):
         assert encoder.encode(*text_bytes(pa.array(ordered))) == [encoder.whole(t) for t in ordered]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_new_words_need_no_new_joins(name):
+    """Made-up words with 2000 different endings, alone and before stops."""
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghiklmnoprstuvwxyzABCéß", k=rng.randint(1, 9))) + "".join(rng.choices("aeioumnrst", k=3)) for _ in range(2000)]
+    texts = [" ".join(w + rng.choice(["", "", ",", ".", "!"]) for w in rng.sample(words, 300)) for _ in range(20)] + made_up_texts()[1:]
+    encoder = encoding.ChunkEncoder(encoding.read_tokenizer(name), decodes=name.startswith("word"))
+    plain = encoder.encode(*text_bytes(pa.array(texts[:20])))
+    assert len(encoder.joins) < 100
+    assert plain + encoder.encode(*text_bytes(pa.array(texts[20:]))) == [encoder.whole(t) for t in texts]
+
+
 def test_stretches_grow_until_joins_agree():
     encoder = encoding.ChunkEncoder(encoding.read_tokenizer("byte_bpe_50k.json"))
     for text in ("internationalisation of words", "aaaa    bbbb", "don't stop"):
